@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolstar.plans import reports as R
 from schoolstar.plans import views as V
 from schoolstar.plans.star import Clean, Star, clean_tables, build_star
 from schoolstar.sources.raw import RawSources, raw_sources_from_parquet
@@ -100,3 +101,125 @@ def vw_daily_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 def teacher_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean grade and record count per teacher, reached through each fact's class."""
     return V.teacher_performance(star_from(spark, source_dir))
+
+
+# Reports ----------------------------------------------------------------------
+
+def student_attendance_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct graded days, records, first and last day per student and semester."""
+    return R.student_attendance_days(star_from(spark, source_dir))
+
+
+def student_longest_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last active date, active days and the longest gap between them per student."""
+    return R.student_longest_gap(star_from(spark, source_dir))
+
+
+def grade_histogram_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records per ten-point grade band and semester, with shares."""
+    return R.grade_histogram_by_semester(star_from(spark, source_dir))
+
+
+def class_grade_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, lowest, highest, median and standard deviation of grades per class."""
+    return R.class_grade_spread(star_from(spark, source_dir))
+
+
+def grade_level_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade and records per class grade level and semester."""
+    return R.grade_level_performance(star_from(spark, source_dir))
+
+
+def nationality_semester_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade and records per nationality and semester."""
+    return R.nationality_semester_trend(star_from(spark, source_dir))
+
+
+def gender_nationality_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade and records by gender and nationality, each alone, and overall."""
+    return R.gender_nationality_rollup(star_from(spark, source_dir))
+
+
+def birth_year_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade, records and students per birth year."""
+    return R.birth_year_performance(star_from(spark, source_dir))
+
+
+def student_report_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per student, semester and class: mean, lowest, highest grade and counts."""
+    return R.student_report_card(star_from(spark, source_dir))
+
+
+def class_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct students and records per class and semester."""
+    return R.class_enrollment(star_from(spark, source_dir))
+
+
+def monthly_grade_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade, records and active students per calendar month."""
+    return R.monthly_grade_trends(star_from(spark, source_dir))
+
+
+def weekday_grade_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade, records and dates per weekday."""
+    return R.weekday_grade_pattern(star_from(spark, source_dir))
+
+
+def daily_rolling_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day trailing mean grade and records per observed date."""
+    return R.daily_rolling_average(star_from(spark, source_dir))
+
+
+def student_running_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each student's cumulative mean grade day by day."""
+    return R.student_running_average(star_from(spark, source_dir))
+
+
+def student_semester_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Student ranking per semester with a competition rank."""
+    return R.student_semester_rank(star_from(spark, source_dir))
+
+
+def class_semester_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classes ranked within each semester by mean grade."""
+    return R.class_semester_rank(star_from(spark, source_dir))
+
+
+def top_students_per_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best students of each class and semester, ties kept."""
+    return R.top_students_per_class(star_from(spark, source_dir))
+
+
+def student_semester_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each student's semester mean beside the previous semester's."""
+    return R.student_semester_change(star_from(spark, source_dir))
+
+
+def class_semester_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each class's semester mean beside the previous semester's."""
+    return R.class_semester_change(star_from(spark, source_dir))
+
+
+def teacher_semester_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade and records per teacher and semester."""
+    return R.teacher_semester_performance(star_from(spark, source_dir))
+
+
+def subject_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade, records and teachers per taught subject."""
+    return R.subject_performance(star_from(spark, source_dir))
+
+
+def teacher_tenure_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean grade and records by the teacher's full years of service."""
+    return R.teacher_tenure_performance(star_from(spark, source_dir))
+
+
+def teacher_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classes, students and records per teacher, idle teachers included."""
+    return R.teacher_workload(star_from(spark, source_dir))
+
+
+def at_risk_students(spark: SparkSession, source_dir: str, threshold: float = R.AT_RISK_THRESHOLD) -> DataFrame:
+    """Student-semesters whose mean grade is below ``threshold`` (default 60)."""
+    return R.at_risk_students(star_from(spark, source_dir), threshold)
