@@ -10,10 +10,16 @@ as a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from schoolstar.plans import clean as C
+from schoolstar.plans import quality as Q
 from schoolstar.plans import reports as R
+from schoolstar.plans import star as S
+from schoolstar.plans import warehouse as W
 from schoolstar.plans import views as V
 from schoolstar.plans.star import Clean, Star, clean_tables, build_star
+from schoolstar.session import scratch_folder
 from schoolstar.sources.raw import RawSources, raw_sources_from_parquet
 
 
@@ -223,3 +229,126 @@ def teacher_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 def at_risk_students(spark: SparkSession, source_dir: str, threshold: float = R.AT_RISK_THRESHOLD) -> DataFrame:
     """Student-semesters whose mean grade is below ``threshold`` (default 60)."""
     return R.at_risk_students(star_from(spark, source_dir), threshold)
+
+
+# Stored dimensions and fact ------------------------------------------------------
+
+def _stored(spark: SparkSession, df: DataFrame, target: str | None, name: str) -> DataFrame:
+    path = f"{(target or scratch_folder(spark, name)).rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def dim_students(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Student dimension, written as a stored table and read back."""
+    return _stored(spark, S.dim_students(clean_from(spark, source_dir).students).df, target, "dim_students")
+
+
+def dim_teachers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Teacher dimension, written as a stored table and read back."""
+    return _stored(spark, S.dim_teachers(clean_from(spark, source_dir).teachers).df, target, "dim_teachers")
+
+
+def dim_classes(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Class dimension, written as a stored table and read back."""
+    return _stored(spark, S.dim_classes(clean_from(spark, source_dir).classes).df, target, "dim_classes")
+
+
+def dim_semesters(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Semester dimension, written as a stored table and read back."""
+    return _stored(spark, S.dim_semesters(clean_from(spark, source_dir).semesters).df, target, "dim_semesters")
+
+
+def dim_date(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Date dimension of observed attendance dates, written as a stored table and read back."""
+    return _stored(spark, S.dim_date(clean_from(spark, source_dir).attendance).df, target, "dim_date")
+
+
+def fact_attendance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The attendance fact of a full rebuild (dimensions of the same run), read back from storage."""
+    location = warehouse or scratch_folder(spark, "warehouse")
+    W.warehouse_rebuild(spark, raw_sources(spark, source_dir), location)
+    return W.read_table(spark, location, "fact_attendance")
+
+
+# Warehouse -------------------------------------------------------------------
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Full refresh: five clean tables, five dimensions and the fact; rows written per table."""
+    location = warehouse or scratch_folder(spark, "warehouse")
+    return W.warehouse_rebuild(spark, raw_sources(spark, source_dir), location)
+
+
+def dashboard_views_publish(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild when no warehouse is given, then publish the eight views; rows per view."""
+    location = warehouse or scratch_folder(spark, "warehouse")
+    if warehouse is None:
+        W.warehouse_rebuild(spark, raw_sources(spark, source_dir), location)
+    return W.dashboard_views_publish(spark, location)
+
+
+def dashboard_export(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Export stored tables and views as Parquet and CSV; rows written per object and format."""
+    location = warehouse or scratch_folder(spark, "warehouse")
+    if warehouse is None:
+        W.warehouse_rebuild(spark, raw_sources(spark, source_dir), location)
+    return W.dashboard_export(spark, location, target or scratch_folder(spark, "export"))
+
+
+def dashboard_json_export(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Export each view as JSON lines; lines written per view."""
+    location = warehouse or scratch_folder(spark, "warehouse")
+    if warehouse is None:
+        W.warehouse_rebuild(spark, raw_sources(spark, source_dir), location)
+    return W.dashboard_json_export(spark, location, target or scratch_folder(spark, "json"))
+
+
+# Data quality ----------------------------------------------------------------
+
+def validate_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank and untypable values per typed raw column."""
+    return Q.validate_casts(raw_sources(spark, source_dir))
+
+
+def validate_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys held by more than one raw row."""
+    return Q.validate_unique_keys(raw_sources(spark, source_dir))
+
+
+def validate_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child ids without a parent row."""
+    return Q.validate_references(raw_sources(spark, source_dir))
+
+
+def validate_period_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance dates in no semester or in several."""
+    return Q.validate_period_coverage(clean_from(spark, source_dir))
+
+
+def attendance_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw attendance rows delivered more than once with identical text."""
+    return Q.attendance_exact_duplicates(raw_sources(spark, source_dir).attendance)
+
+
+def attendance_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Split raw attendance into typed accepted rows and held-back rows with their failed columns.
+
+    Both sets are written under ``target``; the held-back rows are returned.
+    """
+    root = (target or scratch_folder(spark, "quarantine")).rstrip("/")
+    tagged = Q.attendance_with_failures(raw_sources(spark, source_dir).attendance)
+    accepted = tagged.where(F.size("failed_columns") == 0)
+    C.attendance_clean(accepted).write.mode("overwrite").parquet(f"{root}/accepted")
+    tagged.where(F.size("failed_columns") > 0).write.mode("overwrite").parquet(f"{root}/held_back")
+    return spark.read.parquet(f"{root}/held_back")
+
+
+def data_quality_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """All data-quality findings of a load, written beside the loaded tables and read back."""
+    raw = raw_sources(spark, source_dir)
+    report = Q.data_quality_report(raw, S.clean_tables(raw))
+    return _stored(spark, report, target, "data_quality_report")

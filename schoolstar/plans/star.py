@@ -169,29 +169,29 @@ def star_from_raw(raw: RawSources) -> Star:
 # over the raw tables registered under their names. It states the same
 # readings and keys independently of the DataFrame code above, and ends in
 # an open WITH list that a view's final SELECT completes.
-def _sql_trim(x: str) -> str:
+def sql_trim(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
-def _sql_int(x: str) -> str:
+def sql_int(x: str) -> str:
     p = "'^([+-]?[0-9]+)([.][0-9]*)?$'"
-    t = _sql_trim(x)
+    t = sql_trim(x)
     return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS INTEGER) END"
 
 
-def _sql_date(x: str) -> str:
+def sql_date(x: str) -> str:
     p = "'^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$'"
-    t = _sql_trim(x)
+    t = sql_trim(x)
     return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS DATE) END"
 
 
-def _sql_datetime_date(x: str) -> str:
+def sql_datetime_date(x: str) -> str:
     p = "'^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
-    t = _sql_trim(x)
+    t = sql_trim(x)
     return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS DATE) END"
 
 
-def _sql_key(name: str, columns: list[str]) -> str:
+def sql_key(name: str, columns: list[str]) -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in columns)
     return f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS {name}"
 
@@ -200,44 +200,44 @@ STAR_SQL = f"""
 WITH
 teachers_clean AS (
   SELECT teacher_id, first_name, last_name, gender, nationality,
-         {_sql_date('hire_date')} AS hire_date, subject
+         {sql_date('hire_date')} AS hire_date, subject
   FROM raw_teachers),
 semesters_clean AS (
   SELECT semester_id, semester_name,
-         {_sql_datetime_date('start_datetime')} AS start_date,
-         {_sql_datetime_date('end_datetime')} AS end_date,
-         {_sql_int('year')} AS year
+         {sql_datetime_date('start_datetime')} AS start_date,
+         {sql_datetime_date('end_datetime')} AS end_date,
+         {sql_int('year')} AS year
   FROM raw_semesters),
 attendance_clean AS (
-  SELECT {_sql_int('attendance_id')} AS attendance_id,
-         {_sql_int('student_id')} AS student_id,
-         {_sql_int('class_id')} AS class_id,
-         {_sql_date('attendance_date')} AS attendance_date,
-         {_sql_int('grade')} AS grade
+  SELECT {sql_int('attendance_id')} AS attendance_id,
+         {sql_int('student_id')} AS student_id,
+         {sql_int('class_id')} AS class_id,
+         {sql_date('attendance_date')} AS attendance_date,
+         {sql_int('grade')} AS grade
   FROM raw_attendance),
 students_clean AS (
   SELECT student_id, first_name, last_name, gender, nationality,
-         {_sql_date('birthdate')} AS birthdate,
-         {_sql_int('grade_level')} AS grade_level, class_name
+         {sql_date('birthdate')} AS birthdate,
+         {sql_int('grade_level')} AS grade_level, class_name
   FROM raw_students),
 classes_clean AS (
-  SELECT class_id, class_name, {_sql_int('grade_level')} AS grade_level, teacher_id
+  SELECT class_id, class_name, {sql_int('grade_level')} AS grade_level, teacher_id
   FROM raw_classes),
 dim_students AS (
-  SELECT {_sql_key('student_key', DIMENSION_COLUMNS['dim_students'][1:])}, *
+  SELECT {sql_key('student_key', DIMENSION_COLUMNS['dim_students'][1:])}, *
   FROM students_clean),
 dim_teachers AS (
-  SELECT {_sql_key('teacher_key', DIMENSION_COLUMNS['dim_teachers'][1:])},
+  SELECT {sql_key('teacher_key', DIMENSION_COLUMNS['dim_teachers'][1:])},
          teacher_id, first_name, last_name, gender, nationality, subject, hire_date
   FROM teachers_clean),
 dim_classes AS (
-  SELECT {_sql_key('class_key', DIMENSION_COLUMNS['dim_classes'][1:])}, *
+  SELECT {sql_key('class_key', DIMENSION_COLUMNS['dim_classes'][1:])}, *
   FROM classes_clean),
 dim_semesters AS (
-  SELECT {_sql_key('semester_key', DIMENSION_COLUMNS['dim_semesters'][1:])}, *
+  SELECT {sql_key('semester_key', DIMENSION_COLUMNS['dim_semesters'][1:])}, *
   FROM semesters_clean),
 dim_date AS (
-  SELECT {_sql_key('date_key', ['date_value'])}, date_value,
+  SELECT {sql_key('date_key', ['date_value'])}, date_value,
          CAST(year(date_value) AS INTEGER) AS year,
          CAST(month(date_value) AS INTEGER) AS month,
          CAST(day(date_value) AS INTEGER) AS day,
