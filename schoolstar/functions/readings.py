@@ -26,7 +26,9 @@ INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 DATE_PATTERN = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$"
 DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# Characters trimmed from both ends: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """Text with outer white space (spaces, tabs, line breaks) removed."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -45,24 +47,37 @@ def is_blank(c: Column | str) -> Column:
 
 
 def read_int(c: Column | str) -> Column:
-    """Integer reading of raw text, NULL when the text is not an integer."""
+    """Integer reading of raw text, NULL when the text is not an integer.
+
+    Plain integers (sign and ASCII digits) take the cheap ``try_cast`` path;
+    only the rest is matched by the pattern, whose non-match gives an empty
+    string and so NULL.
+    """
     t = trimmed(c)
-    digits = F.regexp_extract(t, INTEGER_PATTERN, 1)
-    return F.when(t.rlike(INTEGER_PATTERN), digits.try_cast("int"))
+    return F.coalesce(t.try_cast("int"), F.regexp_extract(t, INTEGER_PATTERN, 1).try_cast("int"))
 
 
 def read_date(c: Column | str) -> Column:
-    """Date reading of raw text, NULL for other shapes and impossible dates."""
+    """Date reading of raw text, NULL for other shapes and impossible dates.
+
+    Text shaped exactly ``dddd-dd-dd`` is cast directly; other text must
+    match the pattern, whose non-match gives an empty string and so NULL.
+    """
     t = trimmed(c)
-    part = F.regexp_extract(t, DATE_PATTERN, 1)
-    return F.when(t.rlike(DATE_PATTERN), part.try_cast("date"))
+    canonical = (
+        (F.length(t) == 10)
+        & (F.substring(t, 5, 1) == "-")
+        & (F.substring(t, 8, 1) == "-")
+        & (F.translate(F.substring(t, 1, 4), "0123456789", "") == "")
+    )
+    return F.when(canonical, t.try_cast("date")).otherwise(
+        F.regexp_extract(t, DATE_PATTERN, 1).try_cast("date")
+    )
 
 
 def read_datetime_date(c: Column | str) -> Column:
     """Date part of an ISO ``yyyy-MM-ddTHH:mm:ss`` text, NULL otherwise."""
-    t = trimmed(c)
-    part = F.regexp_extract(t, DATETIME_PATTERN, 1)
-    return F.when(t.rlike(DATETIME_PATTERN), part.try_cast("date"))
+    return F.regexp_extract(trimmed(c), DATETIME_PATTERN, 1).try_cast("date")
 
 
 def as_key_text(c: Column | str) -> Column:

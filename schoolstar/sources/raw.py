@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from schoolstar.operators.partitioning import spread_narrow_input
+
 # Declared positional columns of each raw source, in file order.
 RAW_COLUMNS: dict[str, list[str]] = {
     "raw_teachers": ["teacher_id", "first_name", "last_name", "gender", "nationality", "hire_date", "subject"],
@@ -96,10 +98,14 @@ def read_arrival_ordered(spark: SparkSession, path: str, table: str) -> DataFram
 
 
 def raw_sources_from_parquet(spark: SparkSession, folder: str) -> RawSources:
-    """The five raw tables kept as ``<folder>/<table>.parquet``."""
-    return RawSources(**{
-        name[len("raw_"):]: read_raw_parquet(spark, f"{folder}/{name}.parquet", name) for name in RAW_TABLES
-    })
+    """The five raw tables kept as ``<folder>/<table>.parquet``.
+
+    Attendance, the one large source, is spread over the cluster's cores
+    when its scan alone would not use them.
+    """
+    tables = {name: read_raw_parquet(spark, f"{folder}/{name}.parquet", name) for name in RAW_TABLES}
+    tables["raw_attendance"] = spread_narrow_input(tables["raw_attendance"])
+    return RawSources(**{name[len("raw_"):]: df for name, df in tables.items()})
 
 
 def raw_sources_from_csv(spark: SparkSession, folders: dict[str, str], escape: str = '"') -> RawSources:
