@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstar.plans import clean as C
+from schoolstar.plans import estimates as E
 from schoolstar.plans import quality as Q
 from schoolstar.plans import reports as R
 from schoolstar.plans import star as S
@@ -20,7 +21,8 @@ from schoolstar.plans import warehouse as W
 from schoolstar.plans import views as V
 from schoolstar.plans.star import Clean, Star, clean_tables, build_star
 from schoolstar.session import scratch_folder
-from schoolstar.sources.raw import RawSources, raw_sources_from_parquet
+from schoolstar.operators.partitioning import spread_narrow_input
+from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_parquet, read_arrival_ordered
 
 
 def raw_sources(spark: SparkSession, source_dir: str) -> RawSources:
@@ -352,3 +354,45 @@ def data_quality_report(spark: SparkSession, source_dir: str, target: str | None
     raw = raw_sources(spark, source_dir)
     report = Q.data_quality_report(raw, S.clean_tables(raw))
     return _stored(spark, report, target, "data_quality_report")
+
+
+# Estimates, samples and components -------------------------------------------------
+
+def approx_distinct_students_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct students (HyperLogLog) and exact records per class and semester."""
+    return E.approx_distinct_students_by_class(star_from(spark, source_dir))
+
+
+def approx_grade_quantiles_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate grade quartiles and 90th percentile per semester."""
+    return E.approx_grade_quantiles_by_semester(star_from(spark, source_dir))
+
+
+def approx_heavy_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classes carrying the most records, from bounded-memory frequent-item summaries."""
+    return E.approx_heavy_classes(star_from(spark, source_dir))
+
+
+def tagged_star_from(spark: SparkSession, source_dir: str) -> Star:
+    """The star whose fact rows carry ``row_tag``, the identity of their raw attendance row
+    (a hash of the file and the row's position in it)."""
+    folder = source_dir.rstrip("/")
+    raw = raw_sources(spark, folder)
+    arrival = read_arrival_ordered(spark, f"{folder}/raw_attendance.parquet", "raw_attendance")
+    tagged = spread_narrow_input(arrival.select(
+        *RAW_COLUMNS["raw_attendance"], F.xxhash64("arrival_file", "arrival_row").alias("row_tag")
+    ))
+    clean = S.clean_tables(raw)
+    clean = S.Clean(clean.teachers, clean.semesters, C.attendance_clean(tagged, keep=("row_tag",)),
+                    clean.students, clean.classes)
+    return S.build_star(clean, keep=("row_tag",))
+
+
+def grade_history_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of the grade history, each row kept with probability ``fraction``."""
+    return E.grade_history_sample(tagged_star_from(spark, source_dir), fraction, seed)
+
+
+def student_class_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of students connected through shared classes."""
+    return E.student_class_components(star_from(spark, source_dir))

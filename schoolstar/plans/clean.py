@@ -44,14 +44,18 @@ def semesters_clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def attendance_clean(raw: DataFrame) -> DataFrame:
-    """Attendance with ids and grade as INT and the date as DATE."""
+def attendance_clean(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Attendance with ids and grade as INT and the date as DATE.
+
+    ``keep`` names extra columns (such as an arrival tag) passed through.
+    """
     return raw.select(
         read_int("attendance_id").alias("attendance_id"),
         read_int("student_id").alias("student_id"),
         read_int("class_id").alias("class_id"),
         read_date("attendance_date").alias("attendance_date"),
         read_int("grade").alias("grade"),
+        *keep,
     )
 
 

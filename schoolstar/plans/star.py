@@ -136,9 +136,17 @@ def date_semester_calendar(dates: Keyed, semesters: Keyed) -> DataFrame:
 
 
 def fact_attendance(
-    attendance_clean: DataFrame, students: Keyed, classes: Keyed, semesters: Keyed, dates: Keyed
+    attendance_clean: DataFrame,
+    students: Keyed,
+    classes: Keyed,
+    semesters: Keyed,
+    dates: Keyed,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Resolve each attendance row's keys; no attendance row is lost."""
+    """Resolve each attendance row's keys; no attendance row is lost.
+
+    ``keep`` names extra attendance columns carried into the fact rows.
+    """
     f = key_lookup(
         attendance_clean, as_key_text(F.col("student_id")), students.df, "student_id", "student_key", students.rows
     )
@@ -147,17 +155,20 @@ def fact_attendance(
     # The calendar has one row per observed date and holding semester: bounded
     # by the calendar, never by the number of facts, so it is broadcast.
     f = f.join(F.broadcast(calendar), f["attendance_date"] == calendar["date_value"], "left")
-    return f.select(*FACT_COLUMNS)
+    return f.select(*FACT_COLUMNS, *keep)
+
 
+def build_star(clean: Clean, keep: tuple[str, ...] = ()) -> Star:
+    """Dimensions and fact from the clean tables of the same run.
 
-def build_star(clean: Clean) -> Star:
-    """Dimensions and fact from the clean tables of the same run."""
+    ``keep`` names extra clean attendance columns carried into the fact.
+    """
     students = dim_students(clean.students)
     teachers = dim_teachers(clean.teachers)
     classes = dim_classes(clean.classes)
     semesters = dim_semesters(clean.semesters)
     dates = dim_date(clean.attendance)
-    fact = fact_attendance(clean.attendance, students, classes, semesters, dates)
+    fact = fact_attendance(clean.attendance, students, classes, semesters, dates, keep)
     return Star(students, teachers, classes, semesters, dates, fact)
 
 
