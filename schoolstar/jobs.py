@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from schoolstar.plans import clean as C
 from schoolstar.plans import estimates as E
+from schoolstar.plans import models as M
 from schoolstar.plans import quality as Q
 from schoolstar.plans import reports as R
 from schoolstar.plans import star as S
@@ -396,3 +397,20 @@ def grade_history_sample(spark: SparkSession, source_dir: str, fraction: float =
 def student_class_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of students connected through shared classes."""
     return E.student_class_components(star_from(spark, source_dir))
+
+
+# Models ------------------------------------------------------------------------
+
+def student_grade_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Performance segments of students from their per-subject grade profiles (k-means)."""
+    return M.student_grade_clusters(star_from(spark, source_dir))
+
+
+def at_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each student's coming semester mean falls below the passing grade."""
+    return M.at_risk_classifier(star_from(spark, source_dir))
+
+
+def next_semester_grade_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of each student's mean grade in the coming semester."""
+    return M.next_semester_grade_forecast(star_from(spark, source_dir))
