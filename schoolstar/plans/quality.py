@@ -207,10 +207,10 @@ HAVING COUNT(*) >= 2
 
 VALIDATE_PERIOD_COVERAGE_SQL = STAR_SQL + """
 , d AS (SELECT attendance_date AS date_value, COUNT(*) AS num_rows FROM attendance_clean GROUP BY 1)
-SELECT d.date_value, COUNT(s.semester_id) AS num_periods, d.num_rows
+SELECT d.date_value, COUNT(s.start_date) AS num_periods, d.num_rows
 FROM d LEFT JOIN semesters_clean s ON d.date_value BETWEEN s.start_date AND s.end_date
 GROUP BY d.date_value, d.num_rows
-HAVING COUNT(s.semester_id) <> 1 OR COUNT(s.semester_id) IS NULL
+HAVING COUNT(s.start_date) <> 1 OR COUNT(s.start_date) IS NULL
 """
 
 VALIDATE_UNIQUE_KEYS_SQL = STAR_SQL + """
@@ -285,7 +285,7 @@ keys AS ({_UNIQUE_KEYS_BODY}),
 refs AS ({_REFERENCES_BODY}),
 d AS (SELECT attendance_date AS date_value, COUNT(*) AS num_rows FROM attendance_clean GROUP BY 1),
 p AS (
-  SELECT d.date_value, d.num_rows, COUNT(s.semester_id) AS num_periods
+  SELECT d.date_value, d.num_rows, COUNT(s.start_date) AS num_periods
   FROM d LEFT JOIN semesters_clean s ON d.date_value BETWEEN s.start_date AND s.end_date
   GROUP BY d.date_value, d.num_rows),
 dups AS (

@@ -1,0 +1,59 @@
+"""Every job that has reference SQL beside it, compared with DuckDB on the small
+and the odd tables (nulls, repeated rows and repeated keys)."""
+
+import datetime
+import math
+
+import duckdb
+import pytest
+
+from schoolstar import jobs
+from schoolstar.plans import quality, reports, star, views
+
+RAW = ["raw_students", "raw_teachers", "raw_classes", "raw_semesters", "raw_attendance"]
+MODULES = [star, views, reports, quality]
+CASES = sorted(
+    (name[: -len("_SQL")].lower(), getattr(module, name))
+    for module in MODULES
+    for name in dir(module)
+    if name.endswith("_SQL") and name != "STAR_SQL" and hasattr(jobs, name[: -len("_SQL")].lower())
+)
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
+    if isinstance(v, datetime.datetime):
+        return v.isoformat()
+    return v
+
+
+def _sorted(rows):
+    return sorted(repr(tuple(_norm(x) for x in r)) for r in rows)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    for t in RAW:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
+
+def test_every_reference_sql_has_a_job():
+    assert len(CASES) >= 50
+
+
+@pytest.mark.parametrize("name, sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, duck, folder, name, sql):
+    df = getattr(jobs, name)(spark, folder)
+    rel = duck.execute(sql)
+    assert df.columns == [d[0] for d in rel.description]
+    assert _sorted(df.collect()) == _sorted(rel.fetchall())
