@@ -51,21 +51,22 @@ def period_calendar(
     start_col: str,
     end_col: str,
     period_key: str,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each date with the key of every period ``[start, end]`` holding it.
 
     A date in no period gets one row with a NULL key; a date in several gets
     one row per period. NULL dates, NULL bounds and reversed periods match
     nothing. ``periods`` must be small (it is broadcast); ``dates`` is a
-    table of distinct dates.
+    table of distinct dates, whose ``carry`` columns are kept.
     """
     p = periods.select(
         F.col(period_key).alias("__period_key"),
         F.col(start_col).alias("__start"),
         F.col(end_col).alias("__end"),
     ).where(F.col("__start").isNotNull() & F.col("__end").isNotNull() & (F.col("__start") <= F.col("__end")))
-    d = dates.select(F.col(date_col).alias("__date"))
+    d = dates.select(F.col(date_col).alias("__date"), *carry)
     joined = d.join(
         F.broadcast(p), (F.col("__date") >= F.col("__start")) & (F.col("__date") <= F.col("__end")), "left"
     )
-    return joined.select(F.col("__date").alias(date_col), F.col("__period_key").alias(period_key))
+    return joined.select(F.col("__date").alias(date_col), *carry, F.col("__period_key").alias(period_key))

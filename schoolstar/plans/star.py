@@ -129,10 +129,14 @@ def dim_date(attendance_clean: DataFrame) -> Keyed:
 
 
 def date_semester_calendar(dates: Keyed, semesters: Keyed) -> DataFrame:
-    """(date_value, date_key, semester_key) for every observed non-NULL date."""
-    known = dates.df.where(F.col("date_value").isNotNull()).select("date_value", "date_key")
-    periods = period_calendar(known, "date_value", semesters.df, "start_date", "end_date", "semester_key")
-    return periods.join(known, "date_value")
+    """(date_value, date_key, semester_key) for every observed date.
+
+    The NULL date row is kept (it matches no semester and no fact), so this
+    plan shares its scan of the date dimension with the dimension itself.
+    """
+    return period_calendar(
+        dates.df, "date_value", semesters.df, "start_date", "end_date", "semester_key", carry=("date_key",)
+    )
 
 
 def fact_attendance(
