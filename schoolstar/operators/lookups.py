@@ -52,13 +52,19 @@ def period_calendar(
     end_col: str,
     period_key: str,
     carry: tuple[str, ...] = (),
+    period_rows: int = 0,
+    limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Each date with the key of every period ``[start, end]`` holding it.
 
     A date in no period gets one row with a NULL key; a date in several gets
     one row per period. NULL dates, NULL bounds and reversed periods match
-    nothing. ``periods`` must be small (it is broadcast); ``dates`` is a
-    table of distinct dates, whose ``carry`` columns are kept.
+    nothing. ``dates`` is a table of distinct dates (bounded by the
+    calendar), whose ``carry`` columns are kept. ``period_rows`` is the
+    counted size of ``periods``: up to ``limit`` the periods are broadcast
+    to a small range join; beyond it each period is cut to the observed
+    date range and split into calendar months, and dates meet them through
+    an equi-join on the month followed by the range test.
     """
     p = periods.select(
         F.col(period_key).alias("__period_key"),
@@ -66,7 +72,32 @@ def period_calendar(
         F.col(end_col).alias("__end"),
     ).where(F.col("__start").isNotNull() & F.col("__end").isNotNull() & (F.col("__start") <= F.col("__end")))
     d = dates.select(F.col(date_col).alias("__date"), *carry)
-    joined = d.join(
-        F.broadcast(p), (F.col("__date") >= F.col("__start")) & (F.col("__date") <= F.col("__end")), "left"
-    )
+    inside = (F.col("__date") >= F.col("__start")) & (F.col("__date") <= F.col("__end"))
+    if period_rows <= limit:
+        joined = d.join(F.broadcast(p), inside, "left")
+    else:
+        joined = _month_bucket_join(d, p, inside)
     return joined.select(F.col("__date").alias(date_col), *carry, F.col("__period_key").alias(period_key))
+
+
+def _month_bucket_join(d: DataFrame, p: DataFrame, inside: F.Column) -> DataFrame:
+    """Left range join of dates into many periods without a nested loop."""
+    bounds = d.agg(F.min("__date").alias("lo"), F.max("__date").alias("hi")).first()
+    if bounds.lo is None:
+        return d.join(p.limit(0), inside, "left")
+    clamped = p.select(
+        "__period_key", "__start", "__end",
+        F.greatest(F.col("__start"), F.lit(bounds.lo)).alias("__from"),
+        F.least(F.col("__end"), F.lit(bounds.hi)).alias("__to"),
+    ).where(F.col("__from") <= F.col("__to"))
+    # A period spans at most the months of the observed dates.
+    months = clamped.select(
+        "__period_key", "__start", "__end",
+        F.explode(F.sequence(
+            F.trunc("__from", "month"), F.trunc("__to", "month"), F.expr("INTERVAL 1 MONTH")
+        )).alias("__month"),
+    )
+    keyed = d.withColumn("__date_month", F.trunc("__date", "month"))
+    return keyed.join(months, (F.col("__date_month") == F.col("__month")) & inside, "left").drop(
+        "__date_month", "__month", "__start", "__end"
+    ).select(*d.columns, "__period_key")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolstar.functions.readings import as_key_text, is_blank, read_date, read_datetime_date, read_int
+from schoolstar.operators.lookups import maybe_broadcast
 from schoolstar.plans.clean import typed_failures
 from schoolstar.plans.star import STAR_SQL, Clean, sql_date, sql_datetime_date, sql_int
 from schoolstar.sources.raw import RawSources
@@ -122,7 +123,7 @@ def period_counts(clean: Clean) -> DataFrame:
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date"))
     )
     matched = per_date.join(
-        F.broadcast(periods),
+        maybe_broadcast(periods, periods.count()),
         (F.col("date_value") >= F.col("start_date")) & (F.col("date_value") <= F.col("end_date")),
         "left",
     )

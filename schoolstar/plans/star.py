@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from schoolstar.functions.calendar import calendar_parts
 from schoolstar.functions.readings import as_key_text
 from schoolstar.operators.keys import Keyed, with_dense_key
-from schoolstar.operators.lookups import key_lookup, period_calendar
+from schoolstar.operators.lookups import key_lookup, maybe_broadcast, period_calendar
 from schoolstar.plans import clean as C
+from schoolstar.session import checkpoint_root
 from schoolstar.sources.raw import RawSources
 
 # Distinct dates are bounded by the calendar (at most 3,652,059 DATE values),
@@ -119,24 +120,32 @@ def dim_semesters(semesters_clean: DataFrame) -> Keyed:
 
 
 def dim_date(attendance_clean: DataFrame) -> Keyed:
-    """Observed attendance dates (NULL included once) with calendar parts."""
+    """Observed attendance dates (NULL included once) with calendar parts.
+
+    The dimension is bounded by the calendar, so it is numbered in one task
+    and checkpointed once to the shared folder: its keys are fixed, every
+    later use reads the small checkpoint instead of scanning attendance
+    again, and its exact size is known.
+    """
     dates = attendance_clean.select(F.col("attendance_date").alias("date_value")).distinct()
     keyed = with_dense_key(
         dates, "date_key", ["date_value"], rows=DATE_DIMENSION_BOUND, single_task_limit=DATE_DIMENSION_BOUND
     )
-    df = keyed.df.select("date_key", "date_value", *calendar_parts("date_value"))
-    return Keyed(df, DATE_DIMENSION_BOUND)
+    checkpoint_root(attendance_clean.sparkSession)
+    df = keyed.df.select("date_key", "date_value", *calendar_parts("date_value")).checkpoint()
+    return Keyed(df, df.count())
 
 
-def date_semester_calendar(dates: Keyed, semesters: Keyed) -> DataFrame:
-    """(date_value, date_key, semester_key) for every observed date.
+def date_semester_calendar(dates: Keyed, semesters: Keyed) -> Keyed:
+    """(date_value, date_key, semester_key) for every observed date, with its row count.
 
-    The NULL date row is kept (it matches no semester and no fact), so this
-    plan shares its scan of the date dimension with the dimension itself.
+    The NULL date row is kept (it matches no semester and no fact).
     """
-    return period_calendar(
-        dates.df, "date_value", semesters.df, "start_date", "end_date", "semester_key", carry=("date_key",)
+    calendar = period_calendar(
+        dates.df, "date_value", semesters.df, "start_date", "end_date", "semester_key",
+        carry=("date_key",), period_rows=semesters.rows,
     )
+    return Keyed(calendar, calendar.count())
 
 
 def fact_attendance(
@@ -156,9 +165,10 @@ def fact_attendance(
     )
     f = key_lookup(f, as_key_text(F.col("class_id")), classes.df, "class_id", "class_key", classes.rows)
     calendar = date_semester_calendar(dates, semesters)
-    # The calendar has one row per observed date and holding semester: bounded
-    # by the calendar, never by the number of facts, so it is broadcast.
-    f = f.join(F.broadcast(calendar), f["attendance_date"] == calendar["date_value"], "left")
+    # One row per observed date and holding semester: counted, and broadcast
+    # within the bound (it depends on the calendar, not on the facts).
+    cal = maybe_broadcast(calendar.df, calendar.rows)
+    f = f.join(cal, f["attendance_date"] == cal["date_value"], "left")
     return f.select(*FACT_COLUMNS, *keep)
 
 

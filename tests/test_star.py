@@ -69,3 +69,16 @@ def test_fact_plan_has_no_nested_loop_over_facts_and_no_python(spark):
     for line in plan.splitlines():
         if "BroadcastNestedLoopJoin" in line:
             assert "LeftOuter" in line
+
+
+def test_month_bucket_calendar_equals_broadcast_calendar(spark):
+    from schoolstar.operators.lookups import period_calendar
+
+    star = _star(spark)
+    semesters = star.semesters.df
+    small = period_calendar(star.dates.df, "date_value", semesters, "start_date", "end_date", "semester_key",
+                            carry=("date_key",), period_rows=1)
+    large = period_calendar(star.dates.df, "date_value", semesters, "start_date", "end_date", "semester_key",
+                            carry=("date_key",), period_rows=10, limit=0)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
+    assert large.count() == 7
