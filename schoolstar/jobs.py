@@ -229,6 +229,11 @@ def teacher_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.teacher_workload(star_from(spark, source_dir))
 
 
+def semester_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Graded and passing records and the pass rate per semester and class grade level."""
+    return R.semester_pass_rates(star_from(spark, source_dir))
+
+
 def at_risk_students(spark: SparkSession, source_dir: str, threshold: float = R.AT_RISK_THRESHOLD) -> DataFrame:
     """Student-semesters whose mean grade is below ``threshold`` (default 60)."""
     return R.at_risk_students(star_from(spark, source_dir), threshold)

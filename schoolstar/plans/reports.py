@@ -391,6 +391,29 @@ def at_risk_students(star: Star, threshold: float = AT_RISK_THRESHOLD) -> DataFr
     return out.orderBy(*asc("year", "semester_name", "avg_grade", "student_id", "first_name", "last_name"))
 
 
+PASSING_GRADE = 60
+
+
+def semester_pass_rates(star: Star, passing: int = PASSING_GRADE) -> DataFrame:
+    """Graded records, passing records and the pass rate per semester and class grade level."""
+    reduced = (
+        star.fact.where(F.col("semester_key").isNotNull() & F.col("class_key").isNotNull() & F.col("grade").isNotNull())
+        .groupBy("semester_key", "class_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("grade") >= F.lit(passing)).alias("p"))
+    )
+    joined = (
+        reduced.join(dim(star.semesters, "semester_key", "semester_name", "year"), "semester_key")
+        .join(dim(star.classes, "class_key", "grade_level"), "class_key")
+    )
+    out = joined.groupBy("semester_name", "year", "grade_level").agg(
+        F.sum("n").alias("num_graded"), F.sum("p").alias("num_passed")
+    )
+    return out.select(
+        "semester_name", "year", "grade_level", "num_graded", "num_passed",
+        (F.col("num_passed") / F.col("num_graded")).alias("pass_rate"),
+    ).orderBy(*asc("year", "semester_name", "grade_level"))
+
+
 # Teachers ----------------------------------------------------------------------
 
 def teacher_semester_performance(star: Star) -> DataFrame:
@@ -718,3 +741,14 @@ SELECT t.teacher_id, t.first_name, t.last_name,
        COALESCE(f.num_records, 0) AS num_records
 FROM t LEFT JOIN cls ON t.teacher_id = cls.teacher_id LEFT JOIN f ON t.teacher_id = f.teacher_id
 """
+
+SEMESTER_PASS_RATES_SQL = STAR_SQL + """
+SELECT dsem.semester_name, dsem.year, dc.grade_level, COUNT(*) AS num_graded,
+       COUNT(*) FILTER (WHERE fa.grade >= 60) AS num_passed,
+       COUNT(*) FILTER (WHERE fa.grade >= 60) / COUNT(*) AS pass_rate
+FROM fact_attendance fa
+JOIN dim_semesters dsem ON fa.semester_key = dsem.semester_key
+JOIN dim_classes dc ON fa.class_key = dc.class_key
+WHERE fa.grade IS NOT NULL
+GROUP BY dsem.semester_name, dsem.year, dc.grade_level
+"""
