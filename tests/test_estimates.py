@@ -148,3 +148,12 @@ def test_student_components_on_tables(spark, star):
     edges = {(r.student_id, r.class_id) for r in _fact_rows(star) if r.student_key is not None and r.class_key is not None}
     got = {r.student_id: (r.component_id, r.component_size) for r in E.student_class_components(star).collect()}
     assert got == _union_find(sorted(edges))
+
+
+def test_components_on_a_long_chain(spark):
+    # Student i shares class i with student i + 1: one component with a long diameter.
+    edges = [(f"s{i:03d}", f"c{i:03d}") for i in range(60)] + [(f"s{i + 1:03d}", f"c{i:03d}") for i in range(60)]
+    df = spark.createDataFrame(edges, "student string, klass string")
+    got = {r.student: (r.component_id, r.component_size) for r in connected_components(df, "student", "klass").collect()}
+    assert got == _union_find(edges)
+    assert set(got.values()) == {("s000", 61)}
