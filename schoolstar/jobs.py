@@ -20,7 +20,7 @@ from schoolstar.plans import reports as R
 from schoolstar.plans import star as S
 from schoolstar.plans import warehouse as W
 from schoolstar.plans import views as V
-from schoolstar.plans.star import Clean, Star, clean_tables, build_star
+from schoolstar.plans.star import Clean, Star, build_star, clean_tables
 from schoolstar.session import scratch_folder
 from schoolstar.operators.partitioning import spread_narrow_input
 from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_parquet, read_arrival_ordered
@@ -34,7 +34,11 @@ def clean_from(spark: SparkSession, source_dir: str) -> Clean:
     return clean_tables(raw_sources(spark, source_dir))
 
 
-def star_from(spark: SparkSession, source_dir: str) -> Star:
+def star_from(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> Star:
+    """The star built from the raw tables, or read from the newest complete
+    rebuild under ``warehouse`` when one is given (the production flow)."""
+    if warehouse is not None:
+        return W.read_star(spark, warehouse)
     return build_star(clean_from(spark, source_dir))
 
 
@@ -67,176 +71,178 @@ def classes_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Dashboard views -------------------------------------------------------------
 
-def vw_student_grade_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_student_grade_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per-student timeline of facts resolved in all four dimensions."""
-    return V.vw_student_grade_history(star_from(spark, source_dir))
+    return V.vw_student_grade_history(star_from(spark, source_dir, warehouse))
 
 
-def vw_avg_grade_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_avg_grade_by_class(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and record count per class and semester."""
-    return V.vw_avg_grade_by_class(star_from(spark, source_dir))
+    return V.vw_avg_grade_by_class(star_from(spark, source_dir, warehouse))
 
 
-def vw_avg_grade_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_avg_grade_by_gender(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and record count per student gender value."""
-    return V.vw_avg_grade_by_gender(star_from(spark, source_dir))
+    return V.vw_avg_grade_by_gender(star_from(spark, source_dir, warehouse))
 
 
-def vw_avg_grade_by_nationality(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_avg_grade_by_nationality(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and record count per nationality, best first."""
-    return V.vw_avg_grade_by_nationality(star_from(spark, source_dir))
+    return V.vw_avg_grade_by_nationality(star_from(spark, source_dir, warehouse))
 
 
-def vw_grade_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_grade_trends(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and record count per semester name and year."""
-    return V.vw_grade_trends(star_from(spark, source_dir))
+    return V.vw_grade_trends(star_from(spark, source_dir, warehouse))
 
 
-def vw_student_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_student_ranking(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade per student and semester, best first within each semester."""
-    return V.vw_student_ranking(star_from(spark, source_dir))
+    return V.vw_student_ranking(star_from(spark, source_dir, warehouse))
 
 
-def vw_class_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_class_ranking(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """All-time mean grade and record count per class, best first."""
-    return V.vw_class_ranking(star_from(spark, source_dir))
+    return V.vw_class_ranking(star_from(spark, source_dir, warehouse))
 
 
-def vw_daily_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+def vw_daily_grades(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and record count per observed date."""
-    return V.vw_daily_grades(star_from(spark, source_dir))
+    return V.vw_daily_grades(star_from(spark, source_dir, warehouse))
 
 
-def teacher_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def teacher_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and record count per teacher, reached through each fact's class."""
-    return V.teacher_performance(star_from(spark, source_dir))
+    return V.teacher_performance(star_from(spark, source_dir, warehouse))
 
 
 # Reports ----------------------------------------------------------------------
 
-def student_attendance_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_attendance_days(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct graded days, records, first and last day per student and semester."""
-    return R.student_attendance_days(star_from(spark, source_dir))
+    return R.student_attendance_days(star_from(spark, source_dir, warehouse))
 
 
-def student_longest_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_longest_gap(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """First and last active date, active days and the longest gap between them per student."""
-    return R.student_longest_gap(star_from(spark, source_dir))
+    return R.student_longest_gap(star_from(spark, source_dir, warehouse))
 
 
-def grade_histogram_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+def grade_histogram_by_semester(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Records per ten-point grade band and semester, with shares."""
-    return R.grade_histogram_by_semester(star_from(spark, source_dir))
+    return R.grade_histogram_by_semester(star_from(spark, source_dir, warehouse))
 
 
-def class_grade_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+def class_grade_spread(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Count, lowest, highest, median and standard deviation of grades per class."""
-    return R.class_grade_spread(star_from(spark, source_dir))
+    return R.class_grade_spread(star_from(spark, source_dir, warehouse))
 
 
-def grade_level_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def grade_level_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and records per class grade level and semester."""
-    return R.grade_level_performance(star_from(spark, source_dir))
+    return R.grade_level_performance(star_from(spark, source_dir, warehouse))
 
 
-def nationality_semester_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def nationality_semester_trend(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and records per nationality and semester."""
-    return R.nationality_semester_trend(star_from(spark, source_dir))
+    return R.nationality_semester_trend(star_from(spark, source_dir, warehouse))
 
 
-def gender_nationality_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def gender_nationality_rollup(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and records by gender and nationality, each alone, and overall."""
-    return R.gender_nationality_rollup(star_from(spark, source_dir))
+    return R.gender_nationality_rollup(star_from(spark, source_dir, warehouse))
 
 
-def birth_year_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def birth_year_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade, records and students per birth year."""
-    return R.birth_year_performance(star_from(spark, source_dir))
+    return R.birth_year_performance(star_from(spark, source_dir, warehouse))
 
 
-def student_report_card(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_report_card(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per student, semester and class: mean, lowest, highest grade and counts."""
-    return R.student_report_card(star_from(spark, source_dir))
+    return R.student_report_card(star_from(spark, source_dir, warehouse))
 
 
-def class_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+def class_enrollment(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct students and records per class and semester."""
-    return R.class_enrollment(star_from(spark, source_dir))
+    return R.class_enrollment(star_from(spark, source_dir, warehouse))
 
 
-def monthly_grade_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_grade_trends(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade, records and active students per calendar month."""
-    return R.monthly_grade_trends(star_from(spark, source_dir))
+    return R.monthly_grade_trends(star_from(spark, source_dir, warehouse))
 
 
-def weekday_grade_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekday_grade_pattern(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade, records and dates per weekday."""
-    return R.weekday_grade_pattern(star_from(spark, source_dir))
+    return R.weekday_grade_pattern(star_from(spark, source_dir, warehouse))
 
 
-def daily_rolling_average(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_rolling_average(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Seven-day trailing mean grade and records per observed date."""
-    return R.daily_rolling_average(star_from(spark, source_dir))
+    return R.daily_rolling_average(star_from(spark, source_dir, warehouse))
 
 
-def student_running_average(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_running_average(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each student's cumulative mean grade day by day."""
-    return R.student_running_average(star_from(spark, source_dir))
+    return R.student_running_average(star_from(spark, source_dir, warehouse))
 
 
-def student_semester_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_semester_rank(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Student ranking per semester with a competition rank."""
-    return R.student_semester_rank(star_from(spark, source_dir))
+    return R.student_semester_rank(star_from(spark, source_dir, warehouse))
 
 
-def class_semester_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def class_semester_rank(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Classes ranked within each semester by mean grade."""
-    return R.class_semester_rank(star_from(spark, source_dir))
+    return R.class_semester_rank(star_from(spark, source_dir, warehouse))
 
 
-def top_students_per_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_students_per_class(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The three best students of each class and semester, ties kept."""
-    return R.top_students_per_class(star_from(spark, source_dir))
+    return R.top_students_per_class(star_from(spark, source_dir, warehouse))
 
 
-def student_semester_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_semester_change(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each student's semester mean beside the previous semester's."""
-    return R.student_semester_change(star_from(spark, source_dir))
+    return R.student_semester_change(star_from(spark, source_dir, warehouse))
 
 
-def class_semester_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def class_semester_change(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each class's semester mean beside the previous semester's."""
-    return R.class_semester_change(star_from(spark, source_dir))
+    return R.class_semester_change(star_from(spark, source_dir, warehouse))
 
 
-def teacher_semester_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def teacher_semester_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and records per teacher and semester."""
-    return R.teacher_semester_performance(star_from(spark, source_dir))
+    return R.teacher_semester_performance(star_from(spark, source_dir, warehouse))
 
 
-def subject_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def subject_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade, records and teachers per taught subject."""
-    return R.subject_performance(star_from(spark, source_dir))
+    return R.subject_performance(star_from(spark, source_dir, warehouse))
 
 
-def teacher_tenure_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def teacher_tenure_performance(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean grade and records by the teacher's full years of service."""
-    return R.teacher_tenure_performance(star_from(spark, source_dir))
+    return R.teacher_tenure_performance(star_from(spark, source_dir, warehouse))
 
 
-def teacher_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+def teacher_workload(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Classes, students and records per teacher, idle teachers included."""
-    return R.teacher_workload(star_from(spark, source_dir))
+    return R.teacher_workload(star_from(spark, source_dir, warehouse))
 
 
-def semester_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def semester_pass_rates(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Graded and passing records and the pass rate per semester and class grade level."""
-    return R.semester_pass_rates(star_from(spark, source_dir))
+    return R.semester_pass_rates(star_from(spark, source_dir, warehouse))
 
 
-def at_risk_students(spark: SparkSession, source_dir: str, threshold: float = R.AT_RISK_THRESHOLD) -> DataFrame:
+def at_risk_students(
+    spark: SparkSession, source_dir: str, threshold: float = R.AT_RISK_THRESHOLD, warehouse: str | None = None
+) -> DataFrame:
     """Student-semesters whose mean grade is below ``threshold`` (default 60)."""
-    return R.at_risk_students(star_from(spark, source_dir), threshold)
+    return R.at_risk_students(star_from(spark, source_dir, warehouse), threshold)
 
 
 # Stored dimensions and fact ------------------------------------------------------
@@ -364,19 +370,19 @@ def data_quality_report(spark: SparkSession, source_dir: str, target: str | None
 
 # Estimates, samples and components -------------------------------------------------
 
-def approx_distinct_students_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_students_by_class(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Estimated distinct students (HyperLogLog) and exact records per class and semester."""
-    return E.approx_distinct_students_by_class(star_from(spark, source_dir))
+    return E.approx_distinct_students_by_class(star_from(spark, source_dir, warehouse))
 
 
-def approx_grade_quantiles_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_grade_quantiles_by_semester(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Approximate grade quartiles and 90th percentile per semester."""
-    return E.approx_grade_quantiles_by_semester(star_from(spark, source_dir))
+    return E.approx_grade_quantiles_by_semester(star_from(spark, source_dir, warehouse))
 
 
-def approx_heavy_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_heavy_classes(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Classes carrying the most records, from bounded-memory frequent-item summaries."""
-    return E.approx_heavy_classes(star_from(spark, source_dir))
+    return E.approx_heavy_classes(star_from(spark, source_dir, warehouse))
 
 
 def tagged_star_from(spark: SparkSession, source_dir: str) -> Star:
@@ -399,23 +405,23 @@ def grade_history_sample(spark: SparkSession, source_dir: str, fraction: float =
     return E.grade_history_sample(tagged_star_from(spark, source_dir), fraction, seed)
 
 
-def student_class_components(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_class_components(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Groups of students connected through shared classes."""
-    return E.student_class_components(star_from(spark, source_dir))
+    return E.student_class_components(star_from(spark, source_dir, warehouse))
 
 
 # Models ------------------------------------------------------------------------
 
-def student_grade_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def student_grade_clusters(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Performance segments of students from their per-subject grade profiles (k-means)."""
-    return M.student_grade_clusters(star_from(spark, source_dir))
+    return M.student_grade_clusters(star_from(spark, source_dir, warehouse))
 
 
-def at_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+def at_risk_classifier(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Probability that each student's coming semester mean falls below the passing grade."""
-    return M.at_risk_classifier(star_from(spark, source_dir))
+    return M.at_risk_classifier(star_from(spark, source_dir, warehouse))
 
 
-def next_semester_grade_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def next_semester_grade_forecast(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Forecast of each student's mean grade in the coming semester."""
-    return M.next_semester_grade_forecast(star_from(spark, source_dir))
+    return M.next_semester_grade_forecast(star_from(spark, source_dir, warehouse))

@@ -59,3 +59,13 @@ def test_publish_and_export_read_back(spark, scratch):
             objects += [json.loads(line) for line in f]
     assert objects[0] == {"gender": None, "avg_grade": 70.0, "num_records": 1}
     assert os.path.isdir(local_path(f"{js}/vw_student_grade_history"))
+
+
+def test_jobs_over_the_stored_star_equal_jobs_from_raw(spark, scratch):
+    folder = write_raw_folder(spark, f"{scratch}/raw")
+    wh = f"{scratch}/wh"
+    jobs.warehouse_rebuild(spark, folder, wh)
+    for name in ["vw_student_grade_history", "class_grade_spread", "student_semester_rank", "teacher_workload"]:
+        stored = getattr(jobs, name)(spark, folder, warehouse=wh)
+        fresh = getattr(jobs, name)(spark, folder)
+        assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in fresh.collect()], name
