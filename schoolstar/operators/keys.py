@@ -94,3 +94,13 @@ def _range_numbered(df: DataFrame, key: str, order_by: list[str], n: int, rows_p
     return positioned.join(offset_table, "p").select(
         (F.col("base") + F.col("__position") + 1).cast("int").alias(key), *df.columns
     )
+
+
+def count_rows(*frames: DataFrame) -> list[int]:
+    """Row counts of several tables in one Spark job (one small row per table reaches the driver)."""
+    tagged = None
+    for i, df in enumerate(frames):
+        part = df.select(F.lit(i).alias("__table"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = dict(tagged.groupBy("__table").count().collect())
+    return [counts.get(i, 0) for i in range(len(frames))]

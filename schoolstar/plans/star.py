@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from schoolstar.functions.calendar import calendar_parts
 from schoolstar.functions.readings import as_key_text
-from schoolstar.operators.keys import Keyed, with_dense_key
+from schoolstar.operators.keys import Keyed, count_rows, with_dense_key
 from schoolstar.operators.lookups import key_lookup, maybe_broadcast, period_calendar
 from schoolstar.plans import clean as C
 from schoolstar.session import checkpoint_root
@@ -99,24 +99,24 @@ def clean_tables(raw: RawSources) -> Clean:
     )
 
 
-def dim_students(students_clean: DataFrame) -> Keyed:
+def dim_students(students_clean: DataFrame, rows: int | None = None) -> Keyed:
     cols = DIMENSION_COLUMNS["dim_students"][1:]
-    return with_dense_key(students_clean.select(*cols), "student_key", cols)
+    return with_dense_key(students_clean.select(*cols), "student_key", cols, rows=rows)
 
 
-def dim_teachers(teachers_clean: DataFrame) -> Keyed:
+def dim_teachers(teachers_clean: DataFrame, rows: int | None = None) -> Keyed:
     cols = DIMENSION_COLUMNS["dim_teachers"][1:]
-    return with_dense_key(teachers_clean.select(*cols), "teacher_key", cols)
+    return with_dense_key(teachers_clean.select(*cols), "teacher_key", cols, rows=rows)
 
 
-def dim_classes(classes_clean: DataFrame) -> Keyed:
+def dim_classes(classes_clean: DataFrame, rows: int | None = None) -> Keyed:
     cols = DIMENSION_COLUMNS["dim_classes"][1:]
-    return with_dense_key(classes_clean.select(*cols), "class_key", cols)
+    return with_dense_key(classes_clean.select(*cols), "class_key", cols, rows=rows)
 
 
-def dim_semesters(semesters_clean: DataFrame) -> Keyed:
+def dim_semesters(semesters_clean: DataFrame, rows: int | None = None) -> Keyed:
     cols = DIMENSION_COLUMNS["dim_semesters"][1:]
-    return with_dense_key(semesters_clean.select(*cols), "semester_key", cols)
+    return with_dense_key(semesters_clean.select(*cols), "semester_key", cols, rows=rows)
 
 
 def dim_date(attendance_clean: DataFrame) -> Keyed:
@@ -177,10 +177,13 @@ def build_star(clean: Clean, keep: tuple[str, ...] = ()) -> Star:
 
     ``keep`` names extra clean attendance columns carried into the fact.
     """
-    students = dim_students(clean.students)
-    teachers = dim_teachers(clean.teachers)
-    classes = dim_classes(clean.classes)
-    semesters = dim_semesters(clean.semesters)
+    n_students, n_teachers, n_classes, n_semesters = count_rows(
+        clean.students, clean.teachers, clean.classes, clean.semesters
+    )
+    students = dim_students(clean.students, n_students)
+    teachers = dim_teachers(clean.teachers, n_teachers)
+    classes = dim_classes(clean.classes, n_classes)
+    semesters = dim_semesters(clean.semesters, n_semesters)
     dates = dim_date(clean.attendance)
     fact = fact_attendance(clean.attendance, students, classes, semesters, dates, keep)
     return Star(students, teachers, classes, semesters, dates, fact)
