@@ -248,8 +248,10 @@ def at_risk_students(
 # Stored dimensions and fact ------------------------------------------------------
 
 def _stored(spark: SparkSession, df: DataFrame, target: str | None, name: str) -> DataFrame:
-    path = f"{(target or scratch_folder(spark, name)).rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a stored table in a new folder (under ``target`` if given) and read it back."""
+    root = W.new_export_folder(target) if target else scratch_folder(spark, name)
+    path = f"{root}/{name}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -353,11 +355,11 @@ def attendance_quarantine(spark: SparkSession, source_dir: str, target: str | No
 
     Both sets are written under ``target``; the held-back rows are returned.
     """
-    root = (target or scratch_folder(spark, "quarantine")).rstrip("/")
+    root = W.new_export_folder(target) if target else scratch_folder(spark, "quarantine")
     tagged = Q.attendance_with_failures(raw_sources(spark, source_dir).attendance)
     accepted = tagged.where(F.size("failed_columns") == 0)
-    C.attendance_clean(accepted).write.mode("overwrite").parquet(f"{root}/accepted")
-    tagged.where(F.size("failed_columns") > 0).write.mode("overwrite").parquet(f"{root}/held_back")
+    C.attendance_clean(accepted).write.parquet(f"{root}/accepted")
+    tagged.where(F.size("failed_columns") > 0).write.parquet(f"{root}/held_back")
     return spark.read.parquet(f"{root}/held_back")
 
 

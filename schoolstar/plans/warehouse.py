@@ -32,7 +32,7 @@ RUNS = "runs"
 
 
 def _write_parquet(df: DataFrame, path: str) -> int:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
@@ -62,7 +62,7 @@ def warehouse_rebuild(spark: SparkSession, raw: RawSources, warehouse: str) -> D
     manifest = spark.createDataFrame(
         [(n, counts[n]) for n in WAREHOUSE_TABLES], "table_name string, num_rows bigint"
     )
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{run}/{MANIFEST}")
+    manifest.coalesce(1).write.parquet(f"{run}/{MANIFEST}")
     return spark.read.parquet(f"{run}/{MANIFEST}")
 
 
@@ -115,7 +115,7 @@ def dashboard_views_publish(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _csv_writer(df: DataFrame):
     return (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
@@ -125,22 +125,29 @@ def _csv_writer(df: DataFrame):
     )
 
 
+def new_export_folder(target: str) -> str:
+    """A new folder for one export run under ``target``; the newest run replaces earlier ones
+    for readers, and earlier files are left in place."""
+    return f"{target.rstrip('/')}/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFrame:
     """Write every stored table and view as Parquet and as CSV with a header.
 
-    One folder per object and format under ``target``; an earlier export of
-    the same object is replaced. Returns the data rows written per object
-    and format, counted from the written files.
+    One folder per object and format (``<run>/parquet/<name>``,
+    ``<run>/csv/<name>``) in a new run folder under ``target``, which
+    replaces earlier exports for readers of the newest run. Returns the data
+    rows written per object and format, counted from the written files.
     """
     star = read_star(spark, warehouse)
     run = current_run(spark, warehouse)
     objects: dict[str, DataFrame] = {n: spark.read.parquet(f"{run}/{n}") for n in WAREHOUSE_TABLES}
     objects.update({n: build(star) for n, build in VIEWS.items()})
     rows = []
-    root = target.rstrip("/")
+    root = new_export_folder(target)
     for name, df in objects.items():
         parquet_path, csv_path = f"{root}/parquet/{name}", f"{root}/csv/{name}"
-        df.write.mode("overwrite").parquet(parquet_path)
+        df.write.parquet(parquet_path)
         rows.append((name, "parquet", spark.read.parquet(parquet_path).count()))
         _csv_writer(df).csv(csv_path)
         written = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(csv_path)
@@ -149,13 +156,15 @@ def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFr
 
 
 def dashboard_json_export(spark: SparkSession, warehouse: str, target: str) -> DataFrame:
-    """Write each view as JSON lines, NULL fields kept, dates as yyyy-MM-dd."""
+    """Write each view as JSON lines (``<run>/<view>`` in a new run folder under ``target``),
+    NULL fields kept, dates as yyyy-MM-dd."""
     star = read_star(spark, warehouse)
     rows = []
+    root = new_export_folder(target)
     for name, build in VIEWS.items():
-        path = f"{target.rstrip('/')}/{name}"
+        path = f"{root}/{name}"
         (
-            build(star).write.mode("overwrite")
+            build(star).write
             .option("ignoreNullFields", False)
             .option("dateFormat", "yyyy-MM-dd")
             .json(path)

@@ -1,7 +1,6 @@
 import csv
 import glob
 import json
-import os
 
 from edge import write_raw_folder
 from schoolstar import jobs
@@ -47,18 +46,18 @@ def test_publish_and_export_read_back(spark, scratch):
     assert len(exported) == 38
     assert exported[("fact_attendance", "csv")] == exported[("fact_attendance", "parquet")] == 9
     lines = []
-    for path in sorted(glob.glob(f"{local_path(out)}/csv/dim_students/part-*.csv")):
+    for path in sorted(glob.glob(f"{local_path(out)}/*/csv/dim_students/part-*.csv")):
         with open(path, newline="") as f:
             lines += list(csv.reader(f))
     assert lines[0][:3] == ["student_key", "student_id", "first_name"]
     assert ["4", "2", "Bo", "Li, Jr"] == lines[4][:4]
     W.dashboard_json_export(spark, wh, js)
     objects = []
-    for path in sorted(glob.glob(f"{local_path(js)}/vw_avg_grade_by_gender/part-*.json")):
+    for path in sorted(glob.glob(f"{local_path(js)}/*/vw_avg_grade_by_gender/part-*.json")):
         with open(path) as f:
             objects += [json.loads(line) for line in f]
     assert objects[0] == {"gender": None, "avg_grade": 70.0, "num_records": 1}
-    assert os.path.isdir(local_path(f"{js}/vw_student_grade_history"))
+    assert len(glob.glob(f"{local_path(js)}/*/vw_student_grade_history")) == 1
 
 
 def test_jobs_over_the_stored_star_equal_jobs_from_raw(spark, scratch):
