@@ -6,7 +6,7 @@ facts, an orphan id leaves a fact without a key (and the views drop it), a
 date in no semester or in several loses or multiplies facts, and a re-sent
 row counts twice. Each check below reports one of these as a small table.
 
-All checks are aggregations with map-side combining; reference checks first
+All checks are aggregations with map-side combining; referential checks first
 reduce the child rows to distinct ids with counts, so the anti-join only
 sees one row per id, however hot an id is.
 """
@@ -194,7 +194,7 @@ def data_quality_report(raw: RawSources, clean: Clean) -> DataFrame:
     return report.where(F.col("num_findings") > 0).orderBy("check_name", "subject")
 
 
-# Reference SQL (DuckDB dialect) of the checks, over the raw tables.
+# Expected-result SQL (DuckDB dialect) of the checks, over the raw tables.
 def _blank(x: str) -> str:
     return f"(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') IS NULL OR regexp_replace({x}, '^\\s+|\\s+$', '', 'g') = '')"
 

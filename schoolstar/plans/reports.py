@@ -471,7 +471,7 @@ def teacher_workload(star: Star) -> DataFrame:
     ).orderBy(*asc("teacher_id", "first_name", "last_name"))
 
 
-# Reference SQL (DuckDB dialect) of the reports, over the raw tables.
+# Expected-result SQL (DuckDB dialect) of the reports, over the raw tables.
 STUDENT_ATTENDANCE_DAYS_SQL = STAR_SQL + """
 SELECT ds.student_id, dsem.semester_name, dsem.year,
        COUNT(DISTINCT dd.date_value) AS num_days, COUNT(*) AS num_records,

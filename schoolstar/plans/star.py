@@ -193,7 +193,7 @@ def star_from_raw(raw: RawSources) -> Star:
     return build_star(clean_tables(raw))
 
 
-# Reference SQL (DuckDB dialect) for the clean layer, dimensions and fact,
+# Expected-result SQL (DuckDB dialect) for the clean layer, dimensions and fact,
 # over the raw tables registered under their names. It states the same
 # readings and keys independently of the DataFrame code above, and ends in
 # an open WITH list that a view's final SELECT completes.

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it, compared with DuckDB on the small
+"""Every job that has expected-result SQL beside it, compared with DuckDB on the small
 and the odd tables (nulls, repeated rows and repeated keys)."""
 
 import datetime
