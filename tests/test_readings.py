@@ -69,3 +69,24 @@ def test_csv_positional_reading(spark, scratch):
         ("1", "x,y", "z", None), ("2", None, None, None), ("3", "short", None, None), ("4", "p", "q", "extra"),
         ("5", 'say "hi"', "z", None), ("class_id", "class_name", "grade_level", None),
     ], key=repr)
+
+
+def test_register_raw_tables_twice_leaves_files(spark, scratch):
+    import os
+
+    from schoolstar.sources.raw import RAW_TABLES, register_raw_tables
+
+    folders = {}
+    for i, name in enumerate(RAW_TABLES):
+        folders[name] = f"{scratch}/{name}"
+        os.makedirs(folders[name])
+        with open(f"{folders[name]}/part-0.csv", "w") as f:
+            f.write("id,name\n" + "".join(f'{k},"n, {k}"\n' for k in range(i + 2)) + "\n")
+    before = {n: sorted(os.listdir(p)) for n, p in folders.items()}
+    first = {r.table_name: r.num_rows for r in register_raw_tables(spark, folders).collect()}
+    second = {r.table_name: r.num_rows for r in register_raw_tables(spark, folders).collect()}
+    # Header line included, blank line skipped.
+    assert first == second == {name: i + 3 for i, name in enumerate(RAW_TABLES)}
+    assert {n: sorted(os.listdir(p)) for n, p in folders.items()} == before
+    assert spark.table("raw_classes").columns == ["class_id", "class_name", "grade_level", "teacher_id"]
+    assert spark.sql("SELECT class_name FROM raw_classes WHERE class_id = '1'").first()[0] == "n, 1"
