@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def competition_rank(df: DataFrame, groups: list[str], value: str, rank: str, descending: bool = True) -> DataFrame:
-    """``df`` with an INT ``rank`` column: 1 + rows of its group ranked strictly before it."""
+def competition_rank(
+    df: DataFrame, groups: list[str], value: str, rank: str, descending: bool = True, top: int | None = None
+) -> DataFrame:
+    """``df`` with an INT ``rank`` column: 1 + rows of its group ranked strictly before it.
+
+    With ``top``, only rows ranked ``top`` or better are returned; the rank
+    table is cut before the join back, so that side holds at most ``top``
+    values per group and adaptive execution can broadcast it.
+    """
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -26,6 +33,8 @@ def competition_rank(df: DataFrame, groups: list[str], value: str, rank: str, de
         F.col(value).alias("__value"),
         (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias(rank),
     )
+    if top is not None:
+        ranks = ranks.where(F.col(rank) <= F.lit(top))
     cond = [F.col(g).eqNullSafe(F.col(f"__group{i}")) for i, g in enumerate(groups)]
     cond.append(F.col(value).eqNullSafe(F.col("__value")))
     return df.join(ranks, cond, "inner").select(*df.columns, rank)

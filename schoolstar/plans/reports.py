@@ -348,8 +348,8 @@ def top_students_per_class(star: Star, top: int = 3) -> DataFrame:
         (star.semesters, "semester_key", ["semester_name", "year"]),
         (star.students, "student_key", ["student_id"]),
     ]).select(*_mean_count("class_id", "semester_name", "year", "student_id")).where(F.col("avg_grade").isNotNull())
-    ranked = competition_rank(m, ["class_id", "semester_name", "year"], "avg_grade", "rank")
-    return ranked.where(F.col("rank") <= top).orderBy(*asc("class_id", "year", "semester_name", "rank", "student_id"))
+    ranked = competition_rank(m, ["class_id", "semester_name", "year"], "avg_grade", "rank", top=top)
+    return ranked.orderBy(*asc("class_id", "year", "semester_name", "rank", "student_id"))
 
 
 def _semester_change(star: Star, entity_key: str, entity: list[str], with_count: bool) -> DataFrame:

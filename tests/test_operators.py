@@ -35,3 +35,12 @@ def test_spread_keeps_every_row(spark):
     spread = spread_narrow_input(df)
     assert spread.rdd.getNumPartitions() >= df.rdd.getNumPartitions()
     assert collections.Counter(map(tuple, spread.collect())) == collections.Counter(map(tuple, df.collect()))
+
+
+def test_competition_rank_top_keeps_boundary_ties(spark):
+    rows = [("a", 9.0), ("a", 8.0), ("a", 8.0), ("a", 8.0), ("a", 7.0), ("b", 5.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted(((r.g, r.v, r.rk) for r in competition_rank(df, ["g"], "v", "rk", top=3).collect()), key=repr)
+    # Three rows tie at rank 2, so 7.0 (rank 5) is left out; a NULL value ranks after the values.
+    expected = [("a", 8.0, 2), ("a", 8.0, 2), ("a", 8.0, 2), ("a", 9.0, 1), ("b", 5.0, 1), ("b", None, 2)]
+    assert got == sorted(expected, key=repr)
