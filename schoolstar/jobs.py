@@ -27,10 +27,12 @@ from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_par
 
 
 def raw_sources(spark: SparkSession, source_dir: str) -> RawSources:
+    """The five raw tables of ``source_dir``."""
     return raw_sources_from_parquet(spark, source_dir.rstrip("/"))
 
 
 def clean_from(spark: SparkSession, source_dir: str) -> Clean:
+    """The clean tables typed from the raw tables of ``source_dir``."""
     return clean_tables(raw_sources(spark, source_dir))
 
 

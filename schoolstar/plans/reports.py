@@ -170,6 +170,7 @@ def class_grade_spread(star: Star) -> DataFrame:
 # Grouped performance -----------------------------------------------------------
 
 def grade_level_performance(star: Star) -> DataFrame:
+    """Mean grade and records per class grade level and semester."""
     m = attribute_measures(star, ["class_key", "semester_key"], [
         (star.classes, "class_key", ["grade_level"]),
         (star.semesters, "semester_key", ["semester_name", "year"]),
@@ -180,6 +181,7 @@ def grade_level_performance(star: Star) -> DataFrame:
 
 
 def nationality_semester_trend(star: Star) -> DataFrame:
+    """Mean grade and records per student nationality and semester."""
     m = attribute_measures(star, ["student_key", "semester_key"], [
         (star.students, "student_key", ["nationality"]),
         (star.semesters, "semester_key", ["semester_name", "year"]),
@@ -210,6 +212,7 @@ def gender_nationality_rollup(star: Star) -> DataFrame:
 
 
 def birth_year_performance(star: Star) -> DataFrame:
+    """Mean grade, records and distinct students per birth year."""
     per_student = reduce_fact(star.fact, ["student_key"]).join(
         dim(star.students, "student_key", "student_id", "birthdate"), "student_key"
     )
@@ -268,6 +271,7 @@ def monthly_grade_trends(star: Star) -> DataFrame:
 
 
 def weekday_grade_pattern(star: Star) -> DataFrame:
+    """Mean grade, records and distinct dates per weekday name."""
     per_date = reduce_fact(star.fact, ["date_key"]).join(
         dim(star.dates, "date_key", "date_value", "day_of_week"), "date_key"
     )
@@ -417,6 +421,7 @@ def semester_pass_rates(star: Star, passing: int = PASSING_GRADE) -> DataFrame:
 # Teachers ----------------------------------------------------------------------
 
 def teacher_semester_performance(star: Star) -> DataFrame:
+    """Mean grade and records per teacher (id, subject) and semester, through each fact's class."""
     m = teacher_measures(
         star, ["semester_key"], ["subject"], [(star.semesters, "semester_key", ["semester_name", "year"])]
     )
@@ -434,6 +439,7 @@ def _fact_teacher_rows(star: Star, keys: list[str], teacher_columns: list[str])
 
 
 def subject_performance(star: Star) -> DataFrame:
+    """Mean grade, records and distinct teachers per taught subject."""
     rows = _fact_teacher_rows(star, [], ["subject"])
     out = rows.groupBy("subject").agg(*merged_measures(), F.count_distinct("teacher_id").alias("num_teachers"))
     return out.select(*_mean_count("subject"), "num_teachers").orderBy(*asc("subject"))

@@ -90,6 +90,7 @@ class Star:
 
 
 def clean_tables(raw: RawSources) -> Clean:
+    """The five clean tables of a raw load."""
     return Clean(
         teachers=C.teachers_clean(raw.teachers),
         semesters=C.semesters_clean(raw.semesters),
@@ -100,21 +101,25 @@ def clean_tables(raw: RawSources) -> Clean:
 
 
 def dim_students(students_clean: DataFrame, rows: int | None = None) -> Keyed:
+    """Student dimension keyed in student_id order (``rows``: the known row count)."""
     cols = DIMENSION_COLUMNS["dim_students"][1:]
     return with_dense_key(students_clean.select(*cols), "student_key", cols, rows=rows)
 
 
 def dim_teachers(teachers_clean: DataFrame, rows: int | None = None) -> Keyed:
+    """Teacher dimension keyed in teacher_id order, subject before hire_date."""
     cols = DIMENSION_COLUMNS["dim_teachers"][1:]
     return with_dense_key(teachers_clean.select(*cols), "teacher_key", cols, rows=rows)
 
 
 def dim_classes(classes_clean: DataFrame, rows: int | None = None) -> Keyed:
+    """Class dimension keyed in class_id order, keeping the teacher's natural id."""
     cols = DIMENSION_COLUMNS["dim_classes"][1:]
     return with_dense_key(classes_clean.select(*cols), "class_key", cols, rows=rows)
 
 
 def dim_semesters(semesters_clean: DataFrame, rows: int | None = None) -> Keyed:
+    """Semester dimension keyed in semester_id order, not date order."""
     cols = DIMENSION_COLUMNS["dim_semesters"][1:]
     return with_dense_key(semesters_clean.select(*cols), "semester_key", cols, rows=rows)
 
@@ -190,6 +195,7 @@ def build_star(clean: Clean, keep: tuple[str, ...] = ()) -> Star:
 
 
 def star_from_raw(raw: RawSources) -> Star:
+    """Clean tables, dimensions and fact of one raw load."""
     return build_star(clean_tables(raw))
 
 
@@ -198,28 +204,33 @@ def star_from_raw(raw: RawSources) -> Star:
 # readings and keys independently of the DataFrame code above, and ends in
 # an open WITH list that a view's final SELECT completes.
 def sql_trim(x: str) -> str:
+    """SQL text trimming outer white space."""
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
 def sql_int(x: str) -> str:
+    """SQL text of the integer reading."""
     p = "'^([+-]?[0-9]+)([.][0-9]*)?$'"
     t = sql_trim(x)
     return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS INTEGER) END"
 
 
 def sql_date(x: str) -> str:
+    """SQL text of the date reading."""
     p = "'^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$'"
     t = sql_trim(x)
     return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS DATE) END"
 
 
 def sql_datetime_date(x: str) -> str:
+    """SQL text of the datetime reading (date part)."""
     p = "'^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
     t = sql_trim(x)
     return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS DATE) END"
 
 
 def sql_key(name: str, columns: list[str]) -> str:
+    """SQL text of a dense key in ascending order, NULLs first."""
     order = ", ".join(f"{c} NULLS FIRST" for c in columns)
     return f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS {name}"
 

@@ -35,10 +35,12 @@ VIEW_NAMES = [
 
 
 def asc(*names: str) -> list[Column]:
+    """Ascending sort keys, NULLs first."""
     return [F.col(n).asc_nulls_first() for n in names]
 
 
 def desc(*names: str) -> list[Column]:
+    """Descending sort keys, NULLs last."""
     return [F.col(n).desc_nulls_last() for n in names]
 
 
@@ -62,6 +64,7 @@ def attribute_measures(star: Star, keys: list[str], dims: list[tuple[Keyed, str,
 
 
 def vw_student_grade_history(star: Star) -> DataFrame:
+    """Per-student timeline of facts resolved in all four dimensions."""
     f = star.fact
     for k in ["student_key", "class_key", "semester_key", "date_key"]:
         f = f.where(F.col(k).isNotNull())
@@ -86,6 +89,7 @@ def vw_student_grade_history(star: Star) -> DataFrame:
 
 
 def vw_avg_grade_by_class(star: Star) -> DataFrame:
+    """Mean grade and records per class and semester."""
     m = attribute_measures(star, ["class_key", "semester_key"], [
         (star.classes, "class_key", ["class_id", "class_name"]),
         (star.semesters, "semester_key", ["semester_name", "year"]),
@@ -98,24 +102,28 @@ def vw_avg_grade_by_class(star: Star) -> DataFrame:
 
 
 def vw_avg_grade_by_gender(star: Star) -> DataFrame:
+    """Mean grade and records per student gender value."""
     m = attribute_measures(star, ["student_key"], [(star.students, "student_key", ["gender"])])
     out = m.select("gender", mean_of().alias("avg_grade"), F.col("n_rows").alias("num_records"))
     return out.orderBy(*asc("gender"))
 
 
 def vw_avg_grade_by_nationality(star: Star) -> DataFrame:
+    """Mean grade and records per nationality, best first."""
     m = attribute_measures(star, ["student_key"], [(star.students, "student_key", ["nationality"])])
     out = m.select("nationality", mean_of().alias("avg_grade"), F.col("n_rows").alias("num_records"))
     return out.orderBy(*desc("avg_grade"), *asc("nationality", "num_records"))
 
 
 def vw_grade_trends(star: Star) -> DataFrame:
+    """Mean grade and records per semester name and year."""
     m = attribute_measures(star, ["semester_key"], [(star.semesters, "semester_key", ["semester_name", "year"])])
     out = m.select("semester_name", "year", mean_of().alias("avg_grade"), F.col("n_rows").alias("num_records"))
     return out.orderBy(*asc("year", "semester_name"))
 
 
 def vw_student_ranking(star: Star) -> DataFrame:
+    """Mean grade per student and semester, best first within each semester."""
     m = attribute_measures(star, ["student_key", "semester_key"], [
         (star.students, "student_key", ["student_id", "first_name", "last_name"]),
         (star.semesters, "semester_key", ["semester_name", "year"]),
@@ -129,12 +137,14 @@ def vw_student_ranking(star: Star) -> DataFrame:
 
 
 def vw_class_ranking(star: Star) -> DataFrame:
+    """All-time mean grade and records per class, best first."""
     m = attribute_measures(star, ["class_key"], [(star.classes, "class_key", ["class_id", "class_name"])])
     out = m.select("class_id", "class_name", mean_of().alias("avg_grade"), F.col("n_rows").alias("num_records"))
     return out.orderBy(*desc("avg_grade"), *asc("class_id", "class_name", "num_records"))
 
 
 def vw_daily_grades(star: Star) -> DataFrame:
+    """Mean grade and records per observed date."""
     m = attribute_measures(star, ["date_key"], [
         (star.dates, "date_key", ["date_value", "year", "month", "day"]),
     ])
@@ -163,6 +173,7 @@ def teacher_measures(star: Star, keys: list[str], teacher_columns: list[str], ex
 
 
 def teacher_performance(star: Star) -> DataFrame:
+    """Mean grade and records per teacher, reached through each fact's class."""
     m = teacher_measures(star, [], ["first_name", "last_name", "subject"])
     out = m.select(
         "teacher_id", "first_name", "last_name", "subject",

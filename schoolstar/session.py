@@ -69,4 +69,5 @@ def local_path(path: str) -> str:
 
 
 def is_local_folder(path: str) -> bool:
+    """Whether ``path`` is an existing folder on this machine."""
     return os.path.isdir(local_path(path))
