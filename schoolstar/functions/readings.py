@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # Patterns of the three readings.
 INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
-DATE_PATTERN = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$"
+DATE_PATTERN = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$"
 DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # Characters trimmed from both ends: space, tab, line feed, vertical tab,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from schoolstar.functions.readings import as_key_text, is_blank, read_date, read_datetime_date, read_int
 from schoolstar.operators.lookups import maybe_broadcast
 from schoolstar.plans.clean import typed_failures
-from schoolstar.plans.star import STAR_SQL, Clean, sql_date, sql_datetime_date, sql_int
+from schoolstar.plans.star import Clean
 from schoolstar.sources.raw import RawSources
 
 # The typed raw columns and the reading each uses.
@@ -192,123 +192,3 @@ def data_quality_report(raw: RawSources, clean: Clean) -> DataFrame:
         "check_name", "subject", F.col("num_findings").cast("long").alias("num_findings")
     )
     return report.where(F.col("num_findings") > 0).orderBy("check_name", "subject")
-
-
-# Expected-result SQL (DuckDB dialect) of the checks, over the raw tables.
-def _blank(x: str) -> str:
-    return f"(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') IS NULL OR regexp_replace({x}, '^\\s+|\\s+$', '', 'g') = '')"
-
-
-ATTENDANCE_EXACT_DUPLICATES_SQL = """
-SELECT attendance_id, student_id, class_id, attendance_date, grade, COUNT(*) AS num_copies
-FROM raw_attendance
-GROUP BY attendance_id, student_id, class_id, attendance_date, grade
-HAVING COUNT(*) >= 2
-"""
-
-VALIDATE_PERIOD_COVERAGE_SQL = STAR_SQL + """
-, d AS (SELECT attendance_date AS date_value, COUNT(*) AS num_rows FROM attendance_clean GROUP BY 1)
-SELECT d.date_value, COUNT(s.start_date) AS num_periods, d.num_rows
-FROM d LEFT JOIN semesters_clean s ON d.date_value BETWEEN s.start_date AND s.end_date
-GROUP BY d.date_value, d.num_rows
-HAVING COUNT(s.start_date) <> 1 OR COUNT(s.start_date) IS NULL
-"""
-
-VALIDATE_UNIQUE_KEYS_SQL = STAR_SQL + """
-SELECT 'raw_students' AS table_name, student_id AS key_value, COUNT(*) AS num_rows
-FROM raw_students GROUP BY student_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'raw_teachers', teacher_id, COUNT(*) FROM raw_teachers GROUP BY teacher_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'raw_classes', class_id, COUNT(*) FROM raw_classes GROUP BY class_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'raw_semesters', semester_id, COUNT(*) FROM raw_semesters GROUP BY semester_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'raw_attendance', CAST(attendance_id AS VARCHAR), COUNT(*) FROM attendance_clean
-GROUP BY attendance_id HAVING COUNT(*) > 1
-"""
-
-VALIDATE_REFERENCES_SQL = STAR_SQL + """
-SELECT 'attendance_student' AS relation, CAST(a.student_id AS VARCHAR) AS key_value, COUNT(*) AS num_rows
-FROM attendance_clean a
-WHERE a.student_id IS NULL
-   OR NOT EXISTS (SELECT 1 FROM raw_students s WHERE s.student_id = CAST(a.student_id AS VARCHAR))
-GROUP BY 2
-UNION ALL
-SELECT 'attendance_class', CAST(a.class_id AS VARCHAR), COUNT(*)
-FROM attendance_clean a
-WHERE a.class_id IS NULL
-   OR NOT EXISTS (SELECT 1 FROM raw_classes c WHERE c.class_id = CAST(a.class_id AS VARCHAR))
-GROUP BY 2
-UNION ALL
-SELECT 'class_teacher', c.teacher_id, COUNT(*)
-FROM raw_classes c
-WHERE c.teacher_id IS NULL
-   OR NOT EXISTS (SELECT 1 FROM raw_teachers t WHERE t.teacher_id = c.teacher_id)
-GROUP BY 2
-"""
-
-def _cast_check_sql(table: str, column: str, kind: str) -> str:
-    reading = {"int": sql_int, "date": sql_date, "datetime": sql_datetime_date}[kind](column)
-    return (
-        f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS num_rows, "
-        f"COUNT(*) FILTER ({_blank(column)}) AS num_blank, "
-        f"COUNT(*) FILTER (NOT {_blank(column)} AND ({reading}) IS NULL) AS num_invalid FROM {table}"
-    )
-
-
-VALIDATE_CASTS_SQL = "\nUNION ALL\n".join(_cast_check_sql(t, c, k) for t, c, k in TYPED_COLUMNS)
-
-_FAILED_COLUMNS_SQL = "list_filter([" + ", ".join(
-    f"CASE WHEN ({reading}) IS NULL THEN '{c}' END"
-    for c, reading in [
-        ("attendance_id", sql_int("attendance_id")),
-        ("student_id", sql_int("student_id")),
-        ("class_id", sql_int("class_id")),
-        ("attendance_date", sql_date("attendance_date")),
-        ("grade", sql_int("grade")),
-    ]
-) + "], lambda x: x IS NOT NULL)"
-
-ATTENDANCE_QUARANTINE_SQL = f"""
-SELECT * FROM (
-  SELECT attendance_id, student_id, class_id, attendance_date, grade, {_FAILED_COLUMNS_SQL} AS failed_columns
-  FROM raw_attendance)
-WHERE len(failed_columns) > 0
-"""
-
-_UNIQUE_KEYS_BODY = VALIDATE_UNIQUE_KEYS_SQL[len(STAR_SQL):]
-_REFERENCES_BODY = VALIDATE_REFERENCES_SQL[len(STAR_SQL):]
-
-DATA_QUALITY_REPORT_SQL = STAR_SQL + f"""
-, casts AS ({VALIDATE_CASTS_SQL}),
-keys AS ({_UNIQUE_KEYS_BODY}),
-refs AS ({_REFERENCES_BODY}),
-d AS (SELECT attendance_date AS date_value, COUNT(*) AS num_rows FROM attendance_clean GROUP BY 1),
-p AS (
-  SELECT d.date_value, d.num_rows, COUNT(s.start_date) AS num_periods
-  FROM d LEFT JOIN semesters_clean s ON d.date_value BETWEEN s.start_date AND s.end_date
-  GROUP BY d.date_value, d.num_rows),
-dups AS (
-  SELECT COUNT(*) AS c FROM raw_attendance
-  GROUP BY attendance_id, student_id, class_id, attendance_date, grade HAVING COUNT(*) >= 2),
-report AS (
-  SELECT 'invalid_values' AS check_name, table_name || '.' || column_name AS subject,
-         CAST(num_invalid AS BIGINT) AS num_findings FROM casts
-  UNION ALL
-  SELECT 'repeated_keys', table_name || '.' || CASE table_name
-           WHEN 'raw_students' THEN 'student_id' WHEN 'raw_teachers' THEN 'teacher_id'
-           WHEN 'raw_classes' THEN 'class_id' WHEN 'raw_semesters' THEN 'semester_id'
-           ELSE 'attendance_id' END, CAST(SUM(num_rows) AS BIGINT) FROM keys GROUP BY table_name
-  UNION ALL
-  SELECT 'missing_references', relation, CAST(SUM(num_rows) AS BIGINT) FROM refs GROUP BY relation
-  UNION ALL
-  SELECT 'uncovered_dates', 'raw_attendance.attendance_date',
-         CAST(SUM(num_rows) FILTER (WHERE num_periods = 0) AS BIGINT) FROM p
-  UNION ALL
-  SELECT 'overlapping_dates', 'raw_attendance.attendance_date',
-         CAST(SUM(num_rows) FILTER (WHERE num_periods > 1) AS BIGINT) FROM p
-  UNION ALL
-  SELECT 'repeated_rows', 'raw_attendance', CAST(SUM(c - 1) AS BIGINT) FROM dups)
-SELECT * FROM report WHERE num_findings > 0
-"""

@@ -197,109 +197,3 @@ def build_star(clean: Clean, keep: tuple[str, ...] = ()) -> Star:
 def star_from_raw(raw: RawSources) -> Star:
     """Clean tables, dimensions and fact of one raw load."""
     return build_star(clean_tables(raw))
-
-
-# Expected-result SQL (DuckDB dialect) for the clean layer, dimensions and fact,
-# over the raw tables registered under their names. It states the same
-# readings and keys independently of the DataFrame code above, and ends in
-# an open WITH list that a view's final SELECT completes.
-def sql_trim(x: str) -> str:
-    """SQL text trimming outer white space."""
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
-
-
-def sql_int(x: str) -> str:
-    """SQL text of the integer reading."""
-    p = "'^([+-]?[0-9]+)([.][0-9]*)?$'"
-    t = sql_trim(x)
-    return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS INTEGER) END"
-
-
-def sql_date(x: str) -> str:
-    """SQL text of the date reading."""
-    p = "'^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$'"
-    t = sql_trim(x)
-    return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS DATE) END"
-
-
-def sql_datetime_date(x: str) -> str:
-    """SQL text of the datetime reading (date part)."""
-    p = "'^([0-9]{4}-[0-9]{2}-[0-9]{2})T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
-    t = sql_trim(x)
-    return f"CASE WHEN regexp_matches({t}, {p}) THEN TRY_CAST(regexp_extract({t}, {p}, 1) AS DATE) END"
-
-
-def sql_key(name: str, columns: list[str]) -> str:
-    """SQL text of a dense key in ascending order, NULLs first."""
-    order = ", ".join(f"{c} NULLS FIRST" for c in columns)
-    return f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS {name}"
-
-
-STAR_SQL = f"""
-WITH
-teachers_clean AS (
-  SELECT teacher_id, first_name, last_name, gender, nationality,
-         {sql_date('hire_date')} AS hire_date, subject
-  FROM raw_teachers),
-semesters_clean AS (
-  SELECT semester_id, semester_name,
-         {sql_datetime_date('start_datetime')} AS start_date,
-         {sql_datetime_date('end_datetime')} AS end_date,
-         {sql_int('year')} AS year
-  FROM raw_semesters),
-attendance_clean AS (
-  SELECT {sql_int('attendance_id')} AS attendance_id,
-         {sql_int('student_id')} AS student_id,
-         {sql_int('class_id')} AS class_id,
-         {sql_date('attendance_date')} AS attendance_date,
-         {sql_int('grade')} AS grade
-  FROM raw_attendance),
-students_clean AS (
-  SELECT student_id, first_name, last_name, gender, nationality,
-         {sql_date('birthdate')} AS birthdate,
-         {sql_int('grade_level')} AS grade_level, class_name
-  FROM raw_students),
-classes_clean AS (
-  SELECT class_id, class_name, {sql_int('grade_level')} AS grade_level, teacher_id
-  FROM raw_classes),
-dim_students AS (
-  SELECT {sql_key('student_key', DIMENSION_COLUMNS['dim_students'][1:])}, *
-  FROM students_clean),
-dim_teachers AS (
-  SELECT {sql_key('teacher_key', DIMENSION_COLUMNS['dim_teachers'][1:])},
-         teacher_id, first_name, last_name, gender, nationality, subject, hire_date
-  FROM teachers_clean),
-dim_classes AS (
-  SELECT {sql_key('class_key', DIMENSION_COLUMNS['dim_classes'][1:])}, *
-  FROM classes_clean),
-dim_semesters AS (
-  SELECT {sql_key('semester_key', DIMENSION_COLUMNS['dim_semesters'][1:])}, *
-  FROM semesters_clean),
-dim_date AS (
-  SELECT {sql_key('date_key', ['date_value'])}, date_value,
-         CAST(year(date_value) AS INTEGER) AS year,
-         CAST(month(date_value) AS INTEGER) AS month,
-         CAST(day(date_value) AS INTEGER) AS day,
-         dayname(date_value) AS day_of_week
-  FROM (SELECT DISTINCT attendance_date AS date_value FROM attendance_clean)),
-fact_attendance AS (
-  SELECT a.attendance_id, s.student_key, c.class_key, sem.semester_key, d.date_key, a.grade
-  FROM attendance_clean a
-  LEFT JOIN dim_students s ON CAST(a.student_id AS VARCHAR) = s.student_id
-  LEFT JOIN dim_classes c ON CAST(a.class_id AS VARCHAR) = c.class_id
-  LEFT JOIN dim_semesters sem ON a.attendance_date BETWEEN sem.start_date AND sem.end_date
-  LEFT JOIN dim_date d ON a.attendance_date = d.date_value)
-"""
-
-# Clean tables and dimensions whose rows do not depend on tie order.
-TEACHERS_CLEAN_SQL = STAR_SQL + "SELECT * FROM teachers_clean"
-SEMESTERS_CLEAN_SQL = STAR_SQL + "SELECT * FROM semesters_clean"
-ATTENDANCE_CLEAN_SQL = STAR_SQL + "SELECT * FROM attendance_clean"
-STUDENTS_CLEAN_SQL = STAR_SQL + "SELECT * FROM students_clean"
-CLASSES_CLEAN_SQL = STAR_SQL + "SELECT * FROM classes_clean"
-DIM_STUDENTS_SQL = STAR_SQL + "SELECT * FROM dim_students"
-DIM_TEACHERS_SQL = STAR_SQL + "SELECT * FROM dim_teachers"
-DIM_CLASSES_SQL = STAR_SQL + "SELECT * FROM dim_classes"
-DIM_SEMESTERS_SQL = STAR_SQL + "SELECT * FROM dim_semesters"
-DIM_DATE_SQL = STAR_SQL + "SELECT * FROM dim_date"
-FACT_ATTENDANCE_SQL = STAR_SQL + "SELECT * FROM fact_attendance"

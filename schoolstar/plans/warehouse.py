@@ -12,8 +12,8 @@ completes a whole new set that replaces the previous one.
 
 from __future__ import annotations
 
-import time
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ STAR_TABLES = ["dim_students", "dim_teachers", "dim_classes", "dim_semesters", "
 WAREHOUSE_TABLES = CLEAN_TABLES + STAR_TABLES
 MANIFEST = "_manifest"
 RUNS = "runs"
+# Session setting that names the warehouse whose views are published.
+PUBLISHED = "schoolstar.published.warehouse"
 
 
 def _write_parquet(df: DataFrame, path: str) -> int:
@@ -38,7 +40,9 @@ def _write_parquet(df: DataFrame, path: str) -> int:
 
 def warehouse_rebuild(spark: SparkSession, raw: RawSources, warehouse: str) -> DataFrame:
     """Full refresh of the warehouse at ``warehouse``; returns rows written per table."""
-    run = f"{warehouse.rstrip('/')}/{RUNS}/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    number = (newest(spark, f"{warehouse.rstrip('/')}/{RUNS}") or (0, ""))[0] + 1
+    run_name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+    run = f"{warehouse.rstrip('/')}/{RUNS}/{run_name}"
     counts: dict[str, int] = {}
     clean = S.clean_tables(raw)
     for name, df in clean.by_name().items():
@@ -59,24 +63,41 @@ def warehouse_rebuild(spark: SparkSession, raw: RawSources, warehouse: str) -> D
         stored.attendance, keyed["dim_students"], keyed["dim_classes"], keyed["dim_semesters"], keyed["dim_date"]
     )
     counts["fact_attendance"] = _write_parquet(fact, f"{run}/fact_attendance")
+    written = commit(spark, run, number, run_name, [(n, counts[n]) for n in WAREHOUSE_TABLES])
+    if spark.conf.get(PUBLISHED, None) == warehouse:
+        dashboard_views_publish(spark, warehouse)
+    return written.select("table_name", "num_rows")
+
+
+def commit(spark: SparkSession, folder: str, number: int, name: str, rows: list[tuple[str, int]]) -> DataFrame:
+    """Write the manifest that makes ``folder`` complete, and read it back."""
     manifest = spark.createDataFrame(
-        [(n, counts[n]) for n in WAREHOUSE_TABLES], "table_name string, num_rows bigint"
+        [(number, name, *row) for row in rows], "run_number long, run_name string, table_name string, num_rows long"
     )
-    manifest.coalesce(1).write.parquet(f"{run}/{MANIFEST}")
-    return spark.read.parquet(f"{run}/{MANIFEST}")
+    manifest.coalesce(1).write.parquet(f"{folder}/{MANIFEST}")
+    return spark.read.parquet(f"{folder}/{MANIFEST}")
+
+
+def newest(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Number and name of the newest complete run under ``folder``, None if there is none.
+
+    Runs are numbered, so neither clocks nor the speed of two runs decide.
+    """
+    try:
+        manifests = spark.read.parquet(f"{folder}/*/{MANIFEST}")
+    except AnalysisException:
+        return None
+    last = manifests.agg(F.max(F.struct("run_number", "run_name")).alias("run")).first()["run"]
+    return (last["run_number"], last["run_name"]) if last else None
 
 
 def current_run(spark: SparkSession, warehouse: str) -> str:
     """The newest run folder of ``warehouse`` whose manifest was written."""
     runs = f"{warehouse.rstrip('/')}/{RUNS}"
-    try:
-        found = spark.read.parquet(f"{runs}/*/{MANIFEST}").select(F.input_file_name().alias("f")).distinct()
-    except AnalysisException as err:
-        raise FileNotFoundError(f"no complete rebuild under {warehouse}") from err
-    paths = sorted({r.f.split(f"/{MANIFEST}/")[0] for r in found.collect()})
-    if not paths:
+    last = newest(spark, runs)
+    if last is None:
         raise FileNotFoundError(f"no complete rebuild under {warehouse}")
-    return paths[-1]
+    return f"{runs}/{last[1]}"
 
 
 def read_star(spark: SparkSession, warehouse: str) -> S.Star:
@@ -103,13 +124,15 @@ def dashboard_views_publish(spark: SparkSession, warehouse: str) -> DataFrame:
     """Create or replace the eight views over the newest complete rebuild.
 
     Each view is registered under its name for SQL consumers and keeps its
-    own row order. Returns the rows a consumer reads from each view.
+    own row order. A later rebuild in the same session moves them to its run.
+    Returns the rows a consumer reads from each view.
     """
     star = read_star(spark, warehouse)
     rows = []
     for name, build in VIEWS.items():
         build(star).createOrReplaceTempView(name)
         rows.append((name, spark.table(name).count()))
+    spark.conf.set(PUBLISHED, warehouse)
     return spark.createDataFrame(rows, "view_name string, num_rows bigint")
 
 
@@ -122,13 +145,28 @@ def _csv_writer(df: DataFrame):
         .option("escape", '"')
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
 def new_export_folder(target: str) -> str:
-    """A new folder for one export run under ``target``; the newest run replaces earlier ones
-    for readers, and earlier files are left in place."""
-    return f"{target.rstrip('/')}/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    """A new folder under ``target`` for one run of a job; earlier folders are left in place."""
+    return f"{target.rstrip('/')}/{datetime.now(UTC):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def new_export(spark: SparkSession, target: str) -> tuple[int, str]:
+    """Number and name of the next export under ``target``; once complete, it replaces earlier ones."""
+    number = (newest(spark, target.rstrip("/")) or (0, ""))[0] + 1
+    return number, f"{number:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_export(spark: SparkSession, target: str) -> str:
+    """The folder of the newest complete export under ``target``."""
+    last = newest(spark, target.rstrip("/"))
+    if last is None:
+        raise FileNotFoundError(f"no complete export under {target}")
+    return f"{target.rstrip('/')}/{last[1]}"
 
 
 def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFrame:
@@ -144,7 +182,8 @@ def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFr
     objects: dict[str, DataFrame] = {n: spark.read.parquet(f"{run}/{n}") for n in WAREHOUSE_TABLES}
     objects.update({n: build(star) for n, build in VIEWS.items()})
     rows = []
-    root = new_export_folder(target)
+    number, export = new_export(spark, target)
+    root = f"{target.rstrip('/')}/{export}"
     for name, df in objects.items():
         parquet_path, csv_path = f"{root}/parquet/{name}", f"{root}/csv/{name}"
         df.write.parquet(parquet_path)
@@ -152,6 +191,7 @@ def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFr
         _csv_writer(df).csv(csv_path)
         written = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(csv_path)
         rows.append((name, "csv", written.count()))
+    commit(spark, root, number, export, [(f"{name}.{kind}", n) for name, kind, n in rows])
     return spark.createDataFrame(rows, "object_name string, format string, num_rows bigint")
 
 
@@ -160,7 +200,8 @@ def dashboard_json_export(spark: SparkSession, warehouse: str, target: str) -> D
     NULL fields kept, dates as yyyy-MM-dd."""
     star = read_star(spark, warehouse)
     rows = []
-    root = new_export_folder(target)
+    number, export = new_export(spark, target)
+    root = f"{target.rstrip('/')}/{export}"
     for name, build in VIEWS.items():
         path = f"{root}/{name}"
         (
@@ -170,4 +211,5 @@ def dashboard_json_export(spark: SparkSession, warehouse: str, target: str) -> D
             .json(path)
         )
         rows.append((name, spark.read.text(path).count()))
+    commit(spark, root, number, export, rows)
     return spark.createDataFrame(rows, "view_name string, num_rows bigint")

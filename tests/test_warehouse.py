@@ -68,3 +68,16 @@ def test_jobs_over_the_stored_star_equal_jobs_from_raw(spark, scratch):
         stored = getattr(jobs, name)(spark, folder, warehouse=wh)
         fresh = getattr(jobs, name)(spark, folder)
         assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in fresh.collect()], name
+
+
+def test_published_views_follow_the_next_rebuild(spark, scratch):
+    folder, warehouse = write_raw_folder(spark, f"{scratch}/raw"), f"{scratch}/my warehouse"
+    jobs.warehouse_rebuild(spark, folder, warehouse)
+    jobs.dashboard_views_publish(spark, folder, warehouse)
+    before = spark.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0]
+    attendance = spark.read.parquet(f"{folder}/raw_attendance.parquet")
+    twice = f"{scratch}/twice"
+    write_raw_folder(spark, twice)
+    attendance.unionByName(attendance).coalesce(1).write.mode("overwrite").parquet(f"{twice}/raw_attendance.parquet")
+    jobs.warehouse_rebuild(spark, twice, warehouse)
+    assert spark.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0] == 2 * before
