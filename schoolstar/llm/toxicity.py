@@ -40,10 +40,12 @@ def contrast(documents: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
     yes, no = toxic.sum() + 1.0, (1 - toxic).sum() + 1.0
     scores = {}
     for item, n in inside.items():
-        a, b = n + 0.1, outside[item] + 0.1 * no / yes
-        z = (np.log(a / yes) - np.log(b / no)) / np.sqrt(1 / a + 1 / b)
-        if z > 3:
-            scores[item] = float(min(np.log(a / yes) - np.log(b / no), 5.0)) / 5
+        total, others = n + outside[item], outside[item]
+        expected = total * yes / (yes + no)
+        # Likelihood ratio against the same rate in both: beyond 20, chance is ruled out for any vocabulary seen here.
+        ratio = 2 * (n * np.log(n / expected) + (others * np.log(others / (total - expected)) if others else 0.0))
+        if n > expected and ratio > 20:
+            scores[item] = float(min(np.log((n + 0.5) / yes) - np.log((others + 0.5) / no), 5.0)) / 5
     return scores
 
 

@@ -124,7 +124,7 @@ def test_toxicity_learns_held_out_insults(spark):
     insults = ["blorgface", "zindwit", "quagnut"]
     def text(i, toxic):
         body = words(i, 60).split()
-        return " ".join([*body[:30], *([insults[i % 3]] if toxic else []), *body[30:]])
+        return " ".join([*body[:30], *([insults[i // 3 % 3]] if toxic else []), *body[30:]])
     training = [(i, text(i, i % 3 == 0 or i % 7 == 0), int(i % 3 == 0 or i % 7 == 0)) for i in range(150)]
     model = toxicity.learn_toxicity(spark.createDataFrame(training, "doc_id long, text string, toxic int"))
     held = documents(spark, [text(1000 + i, i % 2 == 0) for i in range(40)] + [None, ""])
