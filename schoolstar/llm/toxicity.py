@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -32,11 +33,16 @@ def pieces_of(word: str) -> set[str]:
     return {padded[i : i + 5] for i in range(max(1, len(padded) - 4))}
 
 
-def contrast(documents: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+def contrast(texts: list[str], toxic: np.ndarray, items: Callable[[str], set[str]]) -> dict[str, float]:
     """How surely each item occurs in more toxic than other documents, if that is beyond chance: log-odds from 0 to 1."""
     inside, outside = Counter(), Counter()
-    for items, label in zip(documents, toxic, strict=True):
-        (inside if label else outside).update(items)
+    for text, label in zip(texts, toxic, strict=True):
+        if label:
+            inside.update(items(text))
+    # Only items of toxic documents can tell, so no others need counting.
+    for text, label in zip(texts, toxic, strict=True):
+        if not label:
+            outside.update(inside.keys() & items(text))
     yes, no = toxic.sum() + 1.0, (1 - toxic).sum() + 1.0
     scores = {}
     for item, n in inside.items():
@@ -117,14 +123,14 @@ class ToxicityModel:
     """Word and character scores with the network that reads them."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, steps: int = 400, seed: int = 0):
-        documents = [set(words_of(t)) for t in texts]
-        self.words = contrast(documents, toxic)
-        self.pieces = contrast([set().union(*map(pieces_of, d)) if d else set() for d in documents], toxic)
+        self.words = contrast(texts, toxic, lambda text: set(words_of(text)))
+        self.pieces = contrast(texts, toxic, lambda text: set().union(*map(pieces_of, set(words_of(text)))))
         self.known: dict[str, tuple[float, float]] = {}
         self.network = Network(seed)
         self.blank = 0.0
         if len(texts) and 0 < toxic.sum() < len(toxic):
             self.train(texts, toxic, steps, np.random.default_rng(seed))
+        self.known.clear()
         self.network.p = {k: v.astype(np.float32) for k, v in self.network.p.items()}
         self.blank = float(self.network.forward(np.zeros((WINDOW, 1, 2), np.float32))[0])
 
@@ -181,7 +187,7 @@ class ToxicityModel:
         return out.astype(float)
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = 6_000) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, sample: int = 3_000) -> ToxicityModel:
     """A model from rows (doc_id, text, toxic), toxic being 0 or 1.
 
     About ``sample`` documents, chosen by a hash of their id, reach the driver.
