@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of whole tables by way of their distinct words.
 
 Documents are split into words as the tokenizer splits them. Each distinct
-word of the corpus is encoded once, and its ids are turned into pieces by a
-join with the vocabulary. The most frequent words, a fixed number of short
-ones, travel to every task; every other occurrence is joined with the table of
-distinct words and put back by its position.
+word of the corpus is encoded once. The most frequent words, a bounded number
+of short ones, travel to every task; every other occurrence is joined with the
+table of distinct words and put back by its position. Decoding joins the ids
+with the pieces of the vocabulary, which every task holds too.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from schoolstar.llm.tables import lookup, stored
 # The tokenizer's own rule for words, on text in lower case.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 SPECIAL = regex.compile(r"(<\|startoftext\|>|<\|endoftext\|>)")
-# Words held by every task: few enough for 16-bit codes, and at most some 10 MB.
-FREQUENT, FREQUENT_CHARS, RARE = 65_535, 40, 65_535
+# Words held by every task, at most this many of at most so many characters: some 20 MB.
+FREQUENT, FREQUENT_CHARS = 400_000, 40
+# Word counts are told apart by eighths of a power of two.
+STEPS = 8
 
 
 def split_words(text: str | None) -> list[str]:
@@ -60,7 +62,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
 
 def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``words`` (word, n) with ``ids``, the token ids of each word."""
+    """``words`` (word, n) with ``ids``, the token ids of each word joined by spaces."""
     shared = words.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,76 +70,92 @@ def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            encoded = tokenizer.encode_batch(batch["word"].tolist(), add_special_tokens=False)
-            yield batch.assign(ids=pd.Series([e.ids for e in encoded], dtype=object, index=batch.index))
+            encoded = tokenizer.encode_batch_fast(batch["word"].tolist(), add_special_tokens=False)
+            yield batch.assign(ids=pd.Series([" ".join(map(str, e.ids)) for e in encoded], dtype=object, index=batch.index))
 
-    return words.mapInPandas(encode, "word string, n long, ids array<int>")
+    return words.mapInPandas(encode, "word string, n long, ids string")
 
 
-def decode_ids(rows: DataFrame, key: str, tokenizer_json: str) -> DataFrame:
-    """(key, decoded): the pieces that ``rows.ids`` stand for, joined by spaces."""
-    vocabulary = sorted((i, piece) for piece, i in Tokenizer.from_str(tokenizer_json).get_vocab(True).items())
-    pieces = rows.sparkSession.createDataFrame(pd.DataFrame(vocabulary, columns=["id", "piece"]), "id int, piece string")
-    found = rows.select(key, F.posexplode("ids").alias("at", "id")).join(F.broadcast(pieces), "id")
-    in_order = F.array_sort(F.collect_list(F.struct("at", "piece")))["piece"]
-    return found.groupBy(key).agg(F.array_join(in_order, " ").alias("decoded"))
+def vocabulary_pieces(tokenizer_json: str) -> np.ndarray:
+    """The piece that each token id stands for."""
+    vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab(True)
+    pieces = np.full(max(vocabulary.values()) + 1, "", dtype=object)
+    for piece, token in vocabulary.items():
+        pieces[token] = piece
+    return pieces
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def frequent_words(table: DataFrame, most: int = FREQUENT) -> pd.DataFrame:
+    """(word, ids) of the short words of ``table`` (word, n, ids) above the lowest count that leaves at most ``most``."""
+    short = table.where(F.length("word") <= FREQUENT_CHARS).withColumn("step", F.floor(F.log2("n") * STEPS).cast("int"))
+    sizes = short.groupBy("step").count().orderBy(F.desc("step")).collect()  # at most 64 * STEPS rows
+    lowest, held = 64 * STEPS, 0
+    for step, size in sizes:
+        held += size
+        if held > most:
+            break
+        lowest = step
+    return short.where(F.col("step") >= lowest).select("word", "ids").toPandas()
+
+
+def packed(codes: np.ndarray) -> bytes:
+    """32-bit codes, compressed with their equal high bytes side by side."""
+    return zstandard.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, most_frequent: int = FREQUENT) -> DataFrame:
     """``docs`` as (doc_id, n_tokens, ids, decoded), ids and pieces each joined by one space.
 
-    NULL and empty texts have no tokens; repeated rows are encoded each.
+    NULL and empty texts have no tokens; repeated rows are encoded each. Every
+    task holds at most ``most_frequent`` words.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     table = stored(encode_words(distinct_words(docs), tokenizer_json), "words")
-    table = table.join(decode_ids(table, "word", tokenizer_json), "word").select(
-        "word", "n", F.array_join(F.col("ids").cast("array<string>"), " ").alias("ids"), "decoded"
-    )
-    table = stored(table, "word-pieces")
-    short = table.where(F.length("word") <= FREQUENT_CHARS).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    frequent = short.select("word", "ids", "decoded").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast((
-        {w: i for i, w in enumerate(frequent["word"])},
-        np.array([*frequent["ids"], None], dtype=object), np.array([*frequent["decoded"], None], dtype=object),
-    ))
+    frequent = frequent_words(table, most_frequent)
+    context = docs.sparkSession.sparkContext
+    codes = context.broadcast({w: i for i, w in enumerate(frequent["word"])})
+    # The last code stands for every word that is not held.
+    known = context.broadcast((np.array([*frequent["ids"], None], dtype=object), vocabulary_pieces(tokenizer_json)))
+    other = len(frequent)
 
     @F.pandas_udf("binary")
     def coded(texts: pd.Series) -> pd.Series:
-        codes, pack = shared.value[0], zstandard.ZstdCompressor().compress
-        return pd.Series([
-            pack(np.array([codes.get(w, RARE) for w in split_words(t)], np.uint16).tobytes()) for t in texts
-        ], dtype=object)
+        code = codes.value.get
+        return pd.Series([packed(np.array([code(w, other) for w in split_words(t)], np.uint32)) for t in texts], dtype=object)
 
     @F.pandas_udf("array<string>")
     def rare_words(texts: pd.Series) -> pd.Series:
-        codes = shared.value[0]
-        return pd.Series([[w for w in split_words(t) if w not in codes] for t in texts], dtype=object)
+        held = codes.value
+        return pd.Series([[w for w in split_words(t) if w not in held] for t in texts], dtype=object)
 
     # Two hashes name a row by its content, so both passes agree on it.
     named = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.xxhash64(F.lit(1), "text", "doc_id").alias("row2"), "doc_id", "text")
     rare = named.select("row", "row2", F.posexplode(rare_words("text")).alias("at", "word"))
-    found = lookup(rare, table, "word", "n").groupBy("row", "row2").agg(
-        F.array_sort(F.collect_set(F.struct("at", "ids", "decoded"))).alias("rare")
-    )
-    found = found.select("row", "row2", F.col("rare.ids").alias("rare_ids"), F.col("rare.decoded").alias("rare_decoded"))
+    found = lookup(rare, table, "word", "n").groupBy("row", "row2").agg(F.array_sort(F.collect_set(F.struct("at", "ids"))).alias("rare"))
+    found = found.select("row", "row2", F.col("rare.ids").alias("rare_ids"))
     joined = named.select("row", "row2", "doc_id", coded("text").alias("codes")).join(found, ["row", "row2"], "left")
 
     @F.pandas_udf("n_tokens long, ids string, decoded string")
-    def assembled(codes: pd.Series, rare_ids: pd.Series, rare_decoded: pd.Series) -> pd.DataFrame:
-        _, all_ids, all_decoded = shared.value
-        unpack, rows = zstandard.ZstdDecompressor().decompress, []
-        for packed, own_ids, own_decoded in zip(codes, rare_ids, rare_decoded, strict=True):
-            order = np.minimum(np.frombuffer(unpack(packed), np.uint16), len(all_ids) - 1)
-            ids, decoded = all_ids[order], all_decoded[order]
+    def assembled(codes: pd.Series, rare_ids: pd.Series) -> pd.DataFrame:
+        word_ids, pieces = known.value
+        rows = []
+        for data, own_ids in zip(codes, rare_ids, strict=True):
+            order = unpacked(data)
+            ids = word_ids[order]
             if own_ids is not None:
-                places = order == len(all_ids) - 1
-                ids[places], decoded[places] = own_ids, own_decoded
+                ids[order == other] = own_ids
             text = " ".join(ids)
-            rows.append((text.count(" ") + 1 if text else 0, text, " ".join(decoded)))
+            tokens = np.array(text.split(" "), np.int64) if text else np.empty(0, np.int64)
+            rows.append((len(tokens), text, " ".join(pieces[tokens])))
         return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
 
-    return joined.select("doc_id", assembled("codes", "rare_ids", "rare_decoded").alias("t")).select("doc_id", "t.*")
+    return joined.select("doc_id", assembled("codes", "rare_ids").alias("t")).select("doc_id", "t.*")
 
 
 def encoding_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
