@@ -391,12 +391,14 @@ def approx_heavy_classes(spark: SparkSession, source_dir: str, warehouse: str |
 
 def tagged_star_from(spark: SparkSession, source_dir: str) -> Star:
     """The star whose fact rows carry ``row_tag``, the identity of their raw attendance row
-    (a hash of the file and the row's position in it)."""
+    (a hash of the file's place in the table and the row's position in it)."""
     folder = source_dir.rstrip("/")
     raw = raw_sources(spark, folder)
     arrival = read_arrival_ordered(spark, f"{folder}/raw_attendance.parquet", "raw_attendance")
+    # A copy of the folder elsewhere keeps its tags.
+    place = F.substring_index("arrival_file", "raw_attendance.parquet", -1)
     tagged = spread_narrow_input(arrival.select(
-        *RAW_COLUMNS["raw_attendance"], F.xxhash64("arrival_file", "arrival_row").alias("row_tag")
+        *RAW_COLUMNS["raw_attendance"], F.xxhash64(place, "arrival_row").alias("row_tag")
     ))
     clean = S.clean_tables(raw)
     clean = S.Clean(clean.teachers, clean.semesters, C.attendance_clean(tagged, keep=("row_tag",)),
