@@ -23,7 +23,7 @@ from schoolstar.plans.star import Star
 from schoolstar.plans.views import asc, dim, vw_student_grade_history
 
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.04
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile sketch: rank error about 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
