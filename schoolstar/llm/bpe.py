@@ -9,6 +9,7 @@ with the pieces of the vocabulary, which every task holds too.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -21,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from schoolstar.llm.tables import lookup, stored
+from schoolstar.llm.tables import HOT_SHARE, stored
 
 # The tokenizer's own rule for words, on text in lower case.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# The same rule for text in Latin letters only, which a simpler engine finds faster.
+LATIN, LATIN_END = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ʯ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa00-9a-zªµºß-öø-ʯ²³¹¼-¾]+"
+), "ʯ"
 SPECIAL = regex.compile(r"(<\|startoftext\|>|<\|endoftext\|>)")
 # Words held by every task, at most this many of at most so many characters: some 20 MB.
 FREQUENT, FREQUENT_CHARS = 400_000, 40
@@ -42,7 +47,8 @@ def split_words(text: str | None) -> list[str]:
     if not text.isascii():
         # A capital sigma has one lower-case form here, wherever it stands.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-    return WORD.findall(text.lower())
+    text = text.lower()
+    return (LATIN if text.isascii() or max(text) <= LATIN_END else WORD).findall(text)
 
 
 def distinct_words(docs: DataFrame) -> DataFrame:
@@ -86,16 +92,22 @@ def vocabulary_pieces(tokenizer_json: str) -> np.ndarray:
 
 
 def frequent_words(table: DataFrame, most: int = FREQUENT) -> pd.DataFrame:
-    """(word, ids) of the short words of ``table`` (word, n, ids) above the lowest count that leaves at most ``most``."""
-    short = table.where(F.length("word") <= FREQUENT_CHARS).withColumn("step", F.floor(F.log2("n") * STEPS).cast("int"))
-    sizes = short.groupBy("step").count().orderBy(F.desc("step")).collect()  # at most 64 * STEPS rows
-    lowest, held = 64 * STEPS, 0
-    for step, size in sizes:
-        held += size
-        if held > most:
-            break
-        lowest = step
-    return short.where(F.col("step") >= lowest).select("word", "ids").toPandas()
+    """(word, ids), most frequent first: the words of ``table`` (word, n, ids) that every task holds.
+
+    Short words are held above the lowest count that leaves at most ``most``
+    of them. Words of any length are held when they make up over one in
+    HOT_SHARE of all occurrences: together these are no longer than HOT_SHARE
+    words of average length.
+    """
+    short = F.length("word") <= FREQUENT_CHARS
+    counted = table.withColumn("step", F.floor(F.log2("n") * STEPS).cast("int"))
+    sizes = counted.groupBy("step").agg(F.count_if(short).alias("size"), F.sum("n").alias("n"))
+    lowest, held, total = 64 * STEPS, 0, 0
+    for step, size, n in sizes.orderBy(F.desc("step")).collect():  # at most 64 * STEPS rows
+        held, total = held + size, total + n
+        lowest = step if held <= most else lowest
+    chosen = counted.where((short & (F.col("step") >= lowest)) | (F.col("n") * HOT_SHARE > total))
+    return chosen.select("word", "ids", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
 
 
 def packed(codes: np.ndarray) -> bytes:
@@ -112,7 +124,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, most_frequent: int =
     """``docs`` as (doc_id, n_tokens, ids, decoded), ids and pieces each joined by one space.
 
     NULL and empty texts have no tokens; repeated rows are encoded each. Every
-    task holds at most ``most_frequent`` words.
+    task holds at most ``most_frequent`` words and the few that are very common.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
@@ -137,7 +149,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, most_frequent: int =
     # Two hashes name a row by its content, so both passes agree on it.
     named = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.xxhash64(F.lit(1), "text", "doc_id").alias("row2"), "doc_id", "text")
     rare = named.select("row", "row2", F.posexplode(rare_words("text")).alias("at", "word"))
-    found = lookup(rare, table, "word", "n").groupBy("row", "row2").agg(F.array_sort(F.collect_set(F.struct("at", "ids"))).alias("rare"))
+    found = rare.join(table.drop("n"), "word").groupBy("row", "row2").agg(F.array_sort(F.collect_set(F.struct("at", "ids"))).alias("rare"))
     found = found.select("row", "row2", F.col("rare.ids").alias("rare_ids"))
     joined = named.select("row", "row2", "doc_id", coded("text").alias("codes")).join(found, ["row", "row2"], "left")
 
