@@ -12,18 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolstar.plans import arrivals as A
 from schoolstar.plans import clean as C
 from schoolstar.plans import estimates as E
 from schoolstar.plans import models as M
 from schoolstar.plans import quality as Q
 from schoolstar.plans import reports as R
+from schoolstar.plans import roll_call as RC
 from schoolstar.plans import star as S
 from schoolstar.plans import views as V
 from schoolstar.plans import warehouse as W
 from schoolstar.operators.partitioning import spread_narrow_input
 from schoolstar.plans.star import Clean, Star, build_star, clean_tables
 from schoolstar.session import scratch_folder
-from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_parquet, read_arrival_ordered
+from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_parquet, read_arrival_ordered, read_roll_call
 
 
 def raw_sources(spark: SparkSession, source_dir: str) -> RawSources:
@@ -247,6 +249,38 @@ def at_risk_students(
     return R.at_risk_students(star_from(spark, source_dir, warehouse), threshold)
 
 
+def teacher_value_added(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Mean grade under each teacher beside what the same students get from other teachers."""
+    return R.teacher_value_added(star_from(spark, source_dir, warehouse))
+
+
+# Roll calls and arrivals ---------------------------------------------------------
+
+def current_marks(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The current mark of each student, class and date, written as a stored table and read back."""
+    return _stored(spark, RC.current_marks(read_roll_call(spark, source_dir)), target, "current_marks")
+
+
+def class_attendance_rates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Attendance rate per class and semester from the roll calls."""
+    clean = clean_from(spark, source_dir)
+    return RC.class_attendance_rates(current_marks(spark, source_dir, target), clean.classes, clean.semesters)
+
+
+def chronic_absence_students(
+    spark: SparkSession, source_dir: str, threshold: float = RC.CHRONIC_ABSENCE, warehouse: str | None = None
+) -> DataFrame:
+    """Students who missed at least ``threshold`` of their lessons in a semester, beside their mean grade."""
+    return RC.chronic_absence_students(current_marks(spark, source_dir), star_from(spark, source_dir, warehouse), threshold)
+
+
+def attendance_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance rows that arrived after rows with later dates, with how many days late."""
+    return A.attendance_late_arrivals(
+        read_arrival_ordered(spark, f"{source_dir.rstrip('/')}/raw_attendance.parquet", "raw_attendance")
+    )
+
+
 # Stored dimensions and fact ------------------------------------------------------
 
 def _stored(spark: SparkSession, df: DataFrame, target: str | None, name: str) -> DataFrame:

@@ -52,19 +52,15 @@ def period_calendar(
     end_col: str,
     period_key: str,
     carry: tuple[str, ...] = (),
-    period_rows: int = 0,
-    limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Each date with the key of every period ``[start, end]`` holding it.
 
     A date in no period gets one row with a NULL key; a date in several gets
     one row per period. NULL dates, NULL bounds and reversed periods match
     nothing. ``dates`` is a table of distinct dates (bounded by the
-    calendar), whose ``carry`` columns are kept. ``period_rows`` is the
-    counted size of ``periods``: up to ``limit`` the periods are broadcast
-    to a small range join; beyond it each period is cut to the observed
-    date range and split into calendar months, and dates meet them through
-    an equi-join on the month followed by the range test.
+    calendar), whose ``carry`` columns are kept. Each period is
+    cut to the observed date range and split into calendar months; dates meet
+    them through an equi-join on the month followed by the range test.
     """
     p = periods.select(
         F.col(period_key).alias("__period_key"),
@@ -73,10 +69,7 @@ def period_calendar(
     ).where(F.col("__start").isNotNull() & F.col("__end").isNotNull() & (F.col("__start") <= F.col("__end")))
     d = dates.select(F.col(date_col).alias("__date"), *carry)
     inside = (F.col("__date") >= F.col("__start")) & (F.col("__date") <= F.col("__end"))
-    if period_rows <= limit:
-        joined = d.join(F.broadcast(p), inside, "left")
-    else:
-        joined = _month_bucket_join(d, p, inside)
+    joined = _month_bucket_join(d, p, inside)
     return joined.select(F.col("__date").alias(date_col), *carry, F.col("__period_key").alias(period_key))
 
 

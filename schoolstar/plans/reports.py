@@ -475,3 +475,28 @@ def teacher_workload(star: Star) -> DataFrame:
         F.coalesce("num_students", F.lit(0)).cast("long").alias("num_students"),
         F.coalesce("num_records", F.lit(0)).cast("long").alias("num_records"),
     ).orderBy(*asc("teacher_id", "first_name", "last_name"))
+
+
+def teacher_value_added(star: Star) -> DataFrame:
+    """Mean grade under each teacher, and the mean that the same students reach under all others.
+
+    Grades of students whom nobody else graded have nothing to compare with
+    and are left out. A class without a known teacher counts as another teacher.
+    """
+    reduced = reduce_fact(star.fact.where(F.col("grade").isNotNull()), ["student_key", "class_key"])
+    by_teacher = (
+        reduced.join(dim(star.students, "student_key", "student_id"), "student_key")
+        .join(dim(star.classes, "class_key", "teacher_id"), "class_key")
+        .groupBy("student_id", "teacher_id").agg(*merged_measures())
+    )
+    student = Window.partitionBy("student_id")
+    other_n = F.sum("n_graded").over(student) - F.col("n_graded")
+    other_sum = F.sum("sum_grade").over(student) - F.col("sum_grade")
+    compared = by_teacher.select("*", other_n.alias("other_n"), other_sum.alias("other_sum")).where("other_n > 0")
+    teachers = star.teachers.df.select("teacher_id").distinct()
+    return compared.join(teachers, "teacher_id").groupBy("teacher_id").agg(
+        (F.sum("sum_grade") / F.sum("n_graded")).alias("avg_grade"),
+        (F.sum(F.col("other_sum") / F.col("other_n") * F.col("n_graded")) / F.sum("n_graded")).alias("expected_grade"),
+        F.sum("n_graded").alias("num_graded"),
+        F.count(F.lit(1)).alias("num_students"),
+    )

@@ -148,7 +148,7 @@ def date_semester_calendar(dates: Keyed, semesters: Keyed) -> Keyed:
     """
     calendar = period_calendar(
         dates.df, "date_value", semesters.df, "start_date", "end_date", "semester_key",
-        carry=("date_key",), period_rows=semesters.rows,
+        carry=("date_key",),
     )
     return Keyed(calendar, calendar.count())
 

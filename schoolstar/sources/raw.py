@@ -33,6 +33,9 @@ RAW_COLUMNS: dict[str, list[str]] = {
 
 RAW_TABLES = list(RAW_COLUMNS)
 
+# Marks from roll calls, a drop of its own that the star does not need.
+ROLL_CALL_COLUMNS = ["student_id", "class_id", "school_date", "status", "recorded_at"]
+
 
 def raw_schema(table: str) -> T.StructType:
     """The all-text schema of a raw source."""
@@ -82,6 +85,12 @@ def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(raw_schema(table)).parquet(path).select(*RAW_COLUMNS[table])
 
 
+def read_roll_call(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw roll-call marks kept as ``<folder>/raw_roll_call.parquet``."""
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ROLL_CALL_COLUMNS])
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/raw_roll_call.parquet")
+
+
 def read_arrival_ordered(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A raw Parquet table with its arrival position.
 
@@ -119,6 +128,13 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def drop_definition(spark: SparkSession, table: str) -> None:
+    """Forget an external table's definition; its files stay. A managed table, whose files would go, is an error."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table of the catalog and is not replaced")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def register_raw_tables(spark: SparkSession, folders: dict[str, str], database: str | None = None) -> DataFrame:
     """Declare each raw CSV folder as a named all-text table over its files.
 
@@ -133,7 +149,7 @@ def register_raw_tables(spark: SparkSession, folders: dict[str, str], database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         columns = ", ".join(f"{_quoted(c)} STRING" for c in RAW_COLUMNS[name])
         location = folders[name].replace("'", "\\'")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        drop_definition(spark, qualified)
         spark.sql(
             f"CREATE TABLE {qualified} ({columns}) USING csv "
             f"OPTIONS (header 'false', sep ',', quote '\"', escape '\"', mode 'PERMISSIVE') "

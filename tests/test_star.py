@@ -71,14 +71,14 @@ def test_fact_plan_has_no_nested_loop_over_facts_and_no_python(spark):
             assert "LeftOuter" in line
 
 
-def test_month_bucket_calendar_equals_broadcast_calendar(spark):
-    from schoolstar.operators.lookups import period_calendar
-
+def test_calendar_equals_comparing_each_date_with_each_semester(spark):
     star = _star(spark)
-    semesters = star.semesters.df
-    small = period_calendar(star.dates.df, "date_value", semesters, "start_date", "end_date", "semester_key",
-                            carry=("date_key",), period_rows=1)
-    large = period_calendar(star.dates.df, "date_value", semesters, "start_date", "end_date", "semester_key",
-                            carry=("date_key",), period_rows=10, limit=0)
-    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
-    assert large.count() == 7
+    found = S.date_semester_calendar(star.dates, star.semesters).df.select("date_value", "semester_key").collect()
+    semesters = [r for r in star.semesters.df.collect() if r.start_date and r.end_date]
+    expected = []
+    for row in star.dates.df.collect():
+        day = row.date_value
+        keys = [s.semester_key for s in semesters if day and s.start_date <= day <= s.end_date]
+        expected += [(day, key) for key in keys or [None]]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+    assert len(expected) == 7
