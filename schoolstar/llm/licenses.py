@@ -1,9 +1,8 @@
 """Licences named in documents, recognised sentence by sentence.
 
-Each sentence is normalised and mapped to a known licence sentence; ordered
-rules over the sequence of such sentences then say which licence a document
-carries. A rule needs its sentences in order, with nothing but other licence
-sentences between them.
+Wrapped lines are joined into sentences, which are normalised and searched for
+known licence wording, whatever stands before and after it; ordered rules over
+the sequence of such wording then say which licence a document carries.
 """
 
 from __future__ import annotations
@@ -14,24 +13,32 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences, as patterns over lower-case words joined by one space.
+UNDER = r"(?<!\bnot )(?<!\bnever )(?<!\bno longer )\b(?:released|licensed|distributed|available) under (?:the terms of )?(?:an? |the )?"
+FREE = r"\bfree software you can redistribute it and or modify it under the terms of the gnu general public license\b"
+PUBLISHED = r"(?: as published by the free software foundation)?(?: either)? version"
+# Known licence wording, as patterns over lower-case words joined by one space; where two begin together, the first counts.
 SENTENCES = {
-    "mit-notice": r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit license",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
-    "notice-kept": r"the above copyright notice and this permission notice shall be included in all copies.*",
-    "as-is": r"(?:the|this) software is provided (?:by the .* )?as is.*",
-    "apache-2": r"licensed under the apache license version 2(?: 0)?(?: the license)?",
-    "apache-limits": r"you may not use this file except in compliance with the license",
-    "gpl-3": r".*licensed under the gnu general public license version 3(?: 0)?",
-    "gpl-2": r".*licensed under the gnu general public license version 2(?: 0)?",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license.*",
-    "cc-by-nc-4": r"(?:.* )?licensed under (?:a )?(?:cc by nc|creative commons attribution noncommercial) 4 0(?: international license)?",
-    "cc-by-sa-4": r"(?:.* )?licensed under (?:a )?(?:cc by sa|creative commons attribution sharealike) 4 0(?: international license)?",
-    "cc-by-4": r"(?:.* )?licensed under (?:a )?(?:cc by|creative commons attribution) 4 0(?: international license)?",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
-    "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
-    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-names": r"neither the name of .* may be used to endorse or promote products.*",
+    "mit-notice": UNDER + r"mit license\b",
+    "mit-grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b",
+    "notice-kept": r"\bthe above copyright notice and this permission notice shall be included in all copies\b",
+    "as-is": r"\bsoftware is provided as is\b",
+    "apache-2": UNDER + r"apache license version 2(?: 0)?\b",
+    "apache-limits": r"\byou may not use this file except in compliance with the license\b",
+    "apache-title": r"\bapache license version 2 0 january 2004\b",
+    "gpl-3": UNDER + r"gnu general public license version 3\b",
+    "gpl-2": UNDER + r"gnu general public license version 2\b",
+    "gpl-3-title": r"\bgnu general public license version 3 29 june 2007\b",
+    "gpl-2-title": r"\bgnu general public license version 2 june 1991\b",
+    "gpl-3-free": FREE + PUBLISHED + r" 3\b",
+    "gpl-2-free": FREE + PUBLISHED + r" 2\b",
+    "gpl-free": FREE,
+    "cc-by-nc-4": UNDER + r"(?:cc by nc|creative commons attribution noncommercial) 4 0\b",
+    "cc-by-sa-4": UNDER + r"(?:cc by sa|creative commons attribution sharealike) 4 0\b",
+    "cc-by-4": UNDER + r"(?:cc by|creative commons attribution) 4 0\b",
+    "bsd-grant": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
+    "bsd-source": r"\bredistributions of source code must retain the above copyright notice\b",
+    "bsd-binary": r"\bredistributions in binary form must reproduce the above copyright notice\b",
+    "bsd-names": r"\bmay (?:not )?be used to endorse or promote products\b",
 }
 # Sequences of sentences and the licence that they stand for; the longest rule comes first.
 RULES = [
@@ -40,12 +47,16 @@ RULES = [
     (("mit-grant", "notice-kept", "as-is"), "MIT"),
     (("apache-2", "apache-limits"), "Apache-2.0"),
     (("mit-notice",), "MIT"), (("mit-grant",), "MIT"), (("apache-2",), "Apache-2.0"),
-    (("gpl-3",), "GPL-3.0"), (("gpl-2",), "GPL-2.0"), (("gpl-free",), "GPL"),
+    (("apache-title",), "Apache-2.0"), (("gpl-3",), "GPL-3.0"), (("gpl-2",), "GPL-2.0"),
+    (("gpl-3-title",), "GPL-3.0"), (("gpl-2-title",), "GPL-2.0"),
+    (("gpl-3-free",), "GPL-3.0"), (("gpl-2-free",), "GPL-2.0"), (("gpl-free",), "GPL"),
     (("cc-by-nc-4",), "CC-BY-NC-4.0"), (("cc-by-sa-4",), "CC-BY-SA-4.0"), (("cc-by-4",), "CC-BY-4.0"),
 ]
-KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
-HINT = re.compile(r"licen[sc]|permission is|redistribut|as is|endorse|free software|copyright notice")
-BREAK = re.compile(r"(?<=[.;:!?])\s+|\n")
+NAMES = list(SENTENCES)
+KNOWN = re.compile("|".join(f"({pattern})" for pattern in SENTENCES.values()))
+HINT = re.compile(r"licen[sc]|permission|redistribut|endorse|software")
+# Sentences end at full stops and at lines without words; a single line break only wraps them.
+BREAK = re.compile(r"(?<=[.!?])\s+|\n[^\w\n]*\n")
 PUNCTUATION = re.compile(r"[\W_]+")
 
 
@@ -54,12 +65,12 @@ def licenses_of(text: str | None) -> list[str]:
     lowered = (text or "").lower()
     if not HINT.search(lowered):
         return []
-    found = []
-    for number, sentence in enumerate(BREAK.split(lowered)):
+    names: list[str] = []
+    for sentence in BREAK.split(lowered):
         if HINT.search(sentence):
-            plain = PUNCTUATION.sub(" ", sentence).strip()
-            found += [(number, name) for name, pattern in KNOWN if pattern.fullmatch(plain)][:1]
-    names, out, at = [name for _, name in found], [], 0
+            plain = PUNCTUATION.sub(" ", sentence).replace("licence", "license")
+            names += [NAMES[m.lastindex - 1] for m in KNOWN.finditer(plain)]
+    out, at = [], 0
     while at < len(names):
         size, license_id = next(((len(r), i) for r, i in RULES if tuple(names[at : at + len(r)]) == r), (1, None))
         if license_id and license_id not in out:

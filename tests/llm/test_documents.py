@@ -156,3 +156,83 @@ def test_licenses():
     assert licenses.licenses_of(f"Hello.\nLicensed under CC BY-NC 4.0.\n{mit}") == ["CC-BY-NC-4.0", "MIT"]
     assert licenses.licenses_of("Licensed under the Apache License, Version 2.0.") == ["Apache-2.0"]
     assert licenses.licenses_of("I lost my driving license yesterday.") == licenses.licenses_of(None) == []
+
+
+MIT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+
+
+@pytest.mark.parametrize(("text", "license_id"), [
+    (MIT, "MIT"), (BSD_2 + DISCLAIMER, "BSD-2-Clause"), (BSD_3 + DISCLAIMER, "BSD-3-Clause"), (APACHE, "Apache-2.0"), (GPL, "GPL-3.0"),
+    (GPL.replace("version 3", "version 2"), "GPL-2.0"),
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("This file is licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+])
+def test_licence_texts_as_they_are_published(text, license_id):
+    assert licenses.licenses_of(text) == [license_id]
+    as_comment = "".join(f" * {line}\n" for line in text.splitlines())
+    assert licenses.licenses_of(f"Some code\n/*\n{as_comment} */\nmore code") == [license_id]
+
+
+def test_denied_licences_are_not_named():
+    assert licenses.licenses_of("This file is not licensed under the MIT License.") == []
