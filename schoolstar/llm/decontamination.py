@@ -2,9 +2,10 @@
 
 A seed is a fixed mask over 12 consecutive words that ignores some of them, so
 a changed word leaves most seeds around it intact. Seeds of the benchmark are
-joined with seeds at every position of every document; around each hit, the
-aligned words are compared, and the passage counts as present when at least
-``similarity`` of them agree. All of it runs as DataFrame expressions.
+joined with seeds at every position of every document. Hits that place a
+passage alike are taken together: the aligned words are compared from the first
+to the last of them and a little beyond, and the longest part of which at least
+``similarity`` agrees is measured. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 # Word offsets that each mask reads.
 MASKS = [(0, 1, 2, 4, 7, 8, 10, 11), (0, 2, 3, 5, 6, 9, 10, 11), (0, 1, 3, 4, 5, 8, 9, 11)]
 SPAN = 12
+# Words compared before the first and after the last hit.
 REACH = 32
+# Of longer passages, a part as long as this counts as much as a whole passage of its length.
+PART = 44
 # Benchmark words joined at once: a broadcast of some 20 MB.
 BLOCK_WORDS = 200_000
 
@@ -37,7 +41,9 @@ def seeds(rows: DataFrame, words: str) -> DataFrame:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity, matched_words, word_position) for each passage found in a document.
 
-    Compared are up to 32 words on either side of a hit, within the passage.
+    A passage is found when a part of it agrees in at least ``similarity`` of its
+    words, and these are at least that share of the passage, or of 44 words if it
+    is longer. Reported are the part's words and its place in the document.
     Passages under 12 words are too short to tell a leak from a common phrase.
     NULL texts match nothing; repeated rows are reported once.
     """
@@ -50,26 +56,64 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
         hits = seed_hits(docs, part)
         starts = hits if starts is None else starts.unionByName(hits)
     found = starts.join(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id").join(items, "item_id")
-    # Compare up to REACH words on either side of the hit; a passage may begin before the document does.
-    first = F.greatest(F.col("item_at") - REACH, -F.col("start"), F.lit(0))
-    passage = F.slice("item", first + 1, F.col("item_at") + SPAN + REACH - first)
-    aligned = F.slice("words", F.col("start") + first + 1, F.size(passage))
-    same = F.size(F.filter(F.zip_with(aligned, passage, lambda a, b: a == b), lambda equal: equal))
-    asked = F.least(F.size("item"), F.col("item_at") + SPAN + REACH) - F.greatest(F.col("item_at") - REACH, F.lit(0))
-    scored = found.select("doc_id", "item_id", same.alias("matched_words"), asked.alias("asked"), (F.col("start") + first).alias("word_position"))
-    scored = scored.withColumn("similarity", F.col("matched_words") / F.col("asked")).where(F.col("similarity") >= similarity)
+    # A passage may begin before the document does.
+    found = found.withColumn("first", F.greatest(F.col("first_at") - REACH, -F.col("start"), F.lit(0)))
+    passage = F.slice("item", F.col("first") + 1, F.col("last_at") + SPAN + REACH - F.col("first"))
+    aligned = F.slice("words", F.col("start") + F.col("first") + 1, F.size(passage))
+    equal = F.zip_with(aligned, passage, lambda a, b: a.eqNullSafe(b))
+    enough = similarity * F.least(F.size("item"), F.lit(PART))
+    compared = found.select("doc_id", "item_id", (F.col("start") + F.col("first")).alias("place"), enough.alias("enough"), equal.alias("equal"))
+    scored = longest_part(compared, similarity).where("part.matched >= enough").select(
+        "doc_id", "item_id", (F.col("part.matched") / (F.col("part.end") - F.col("part.begin"))).alias("similarity"),
+        F.col("part.matched").alias("matched_words"), (F.col("place") + F.col("part.begin")).alias("word_position"),
+    )
     best = F.max(F.struct("similarity", "matched_words", "word_position"))
     return scored.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
+def longest_part(rows: DataFrame, similarity: float) -> DataFrame:
+    """``rows`` with ``part`` (matched, begin, end): where most of the array ``equal`` is true, at least ``similarity`` of it."""
+    unequal = F.filter(F.transform("equal", lambda same, i: F.when(~same, i)), lambda i: i.isNotNull())
+    rows = rows.withColumn("edges", F.concat(F.array(F.lit(-1)), unequal, F.array(F.size("equal"))))
+    # Runs of equal words lie between neighbouring edges, each with as many unequal words before it as edges less one.
+    runs = F.filter(
+        F.transform("edges", lambda edge, i: F.struct((edge + 1).alias("begin"), F.get("edges", i + 1).alias("end"), i.alias("unequal"))),
+        lambda run: run["end"] > run["begin"],
+    )
+
+    def bound(run: Column, side: str) -> Column:
+        # A part has enough equal words when the level at its end is no lower than at its begin.
+        level = F.round((1 - similarity) * run[side] - run["unequal"], 6)
+        return F.struct(level.alias("level"), F.lit(side == "end").alias("is_end"), run[side].alias("at"), run["unequal"].alias("unequal"))
+
+    bounds = F.array_sort(F.flatten(F.transform(runs, lambda run: F.array(bound(run, "begin"), bound(run, "end")))))
+    unset = F.lit(2**31 - 1)
+    none = F.struct(unset.alias("begin"), F.lit(0).alias("unequal"), F.struct(F.lit(0).alias("matched"), F.lit(0).alias("begin"), F.lit(0).alias("end")).alias("part"))
+
+    def step(state: Column, bound: Column) -> Column:
+        # The earliest begin of those at this level or below makes the longest part.
+        earlier = ~bound["is_end"] & (bound["at"] < state["begin"])
+        matched = bound["at"] - state["begin"] - bound["unequal"] + state["unequal"]
+        longer = bound["is_end"] & (bound["at"] > state["begin"]) & (matched > state["part"]["matched"])
+        part = F.struct(matched.alias("matched"), state["begin"].alias("begin"), bound["at"].alias("end"))
+        return F.struct(
+            F.when(earlier, bound["at"]).otherwise(state["begin"]).alias("begin"),
+            F.when(earlier, bound["unequal"]).otherwise(state["unequal"]).alias("unequal"),
+            F.when(longer, part).otherwise(state["part"]).alias("part"),
+        )
+
+    return rows.withColumn("part", F.aggregate(bounds, none, step, lambda state: state["part"])).drop("edges")
+
+
 def seed_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start, item_at): where passages would begin in documents, and one seed hit of each
-    stretch of REACH passage words that says so."""
+    """(doc_id, item_id, start, first_at, last_at): where passages would begin in documents, and the first
+    and last passage word at which a seed says so."""
     known = seeds(items, "item").select("seed", "item_id", F.col("at").alias("item_at"))
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     hits = seeds(texts, "words").select("doc_id", "seed", "at").join(F.broadcast(known), "seed")
-    start, stretch = (F.col("at") - F.col("item_at")).alias("start"), F.floor(F.col("item_at") / REACH).alias("stretch")
-    return hits.groupBy("doc_id", "item_id", start, stretch).agg(F.min("item_at").alias("item_at")).drop("stretch")
+    return hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(
+        F.min("item_at").alias("first_at"), F.max("item_at").alias("last_at")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -110,6 +110,28 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_parts_of_benchmark_passages(spark):
+    long, short = words("long", 200).split(), words("short", 59).split()
+    edited = long[20:50] + ["other"] * 8 + long[58:88]
+    parts = [long[48:124], short[:40], short[-40:], edited, long[150:180], short[:30]]
+    texts = [f"{words(i, 60)} {' '.join(part)} {words(-i, 60)}" for i, part in enumerate(parts, 1)]
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.matched_words, r.word_position) for r in found] == [(1, 1, 76, 60), (2, 2, 40, 60), (3, 2, 40, 60), (4, 1, 60, 60)]
+    assert [r.similarity for r in found] == [1, 1, 1, 60 / 68]
+
+
+@pytest.mark.parametrize("similarity", [0.6, 0.8, 1.0])
+def test_longest_part_equals_brute_force(spark, similarity):
+    draw = random.Random(5)
+    rows = [[draw.random() < share for _ in range(draw.randrange(30))] for share in (0.1, 0.5, 0.7, 0.9, 1.0) for _ in range(20)]
+    frame = spark.createDataFrame(list(enumerate(rows)), "id int, equal array<boolean>")
+    for r in decontamination.longest_part(frame, similarity).collect():
+        spans = [r.equal[a:b] for a in range(len(r.equal)) for b in range(a + 1, len(r.equal) + 1)]
+        assert r.part.matched == max((sum(s) for s in spans if sum(s) / len(s) >= similarity), default=0)
+        assert sum(r.equal[r.part.begin : r.part.end]) == r.part.matched
+
+
 def test_languages_and_mixtures(spark):
     samples = {"xx": "the cat and the dog went there with them ", "yy": "der hund und die katze gingen zusammen dorthin "}
     rows = [(i, text * 20, lang) for i in range(4) for lang, text in samples.items()]
