@@ -1,7 +1,7 @@
 """Secrets in text: definite forms, and random-looking tokens under false-discovery control.
 
 Assigned passwords and tokens, access keys and long hexadecimal strings are
-always reported. Any other long token with a digit is put through a battery of
+always reported. Any other long token is put through a battery of
 tests against the hypothesis that it is ordinary writing: chi-squared
 uniformity over the alphabet of its inferred encoding, runs of character
 classes and serial correlation of neighbouring characters. The combined
@@ -19,7 +19,7 @@ KINDS = ["assign", "access", "hex"]
 ASSIGN = r"""(?:(?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # A quicker pattern that every reported match of another also contains.
 HINTS = {ASSIGN: r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}"""}
 # Characters of each encoding in order, and the chance that two characters of ordinary writing in it are equal.

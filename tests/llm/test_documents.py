@@ -62,6 +62,13 @@ def test_secrets(spark):
     assert all(rows[i].spans == "" for i in range(5, 11))
 
 
+def test_random_tokens_without_digits_are_found(spark):
+    # The token is made up for the test.
+    token = "kJxdQKdmZqWzXvbLpTaHqRrtYyNcsGhUeFoVwMiP"
+    rows = {r.doc_id: r.spans for r in secrets.secrets_report(documents(spark, [f"see {token} here", "incomprehensibilities-and-misunderstandings", "=" * 60])).collect()}
+    assert rows == {1: f"random:4:{4 + len(token)}", 2: "", 3: ""}
+
+
 def test_random_tokens_score_below_writing(spark):
     tokens = ["kJ8d3KdmQ9zXv2Lp0aWq7RtYbN5sGh", "chapter1introduction2conclusion"]
     frame = spark.createDataFrame([(t,) for t in tokens], "token string").select(secrets.writing_score(F.col("token")))
