@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from schoolstar.llm import bpe, decontamination, jobs, pii, simhash, toxicity
 from schoolstar.llm.tables import stored
@@ -31,10 +30,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids) of all documents."""
-    tokens = bpe.encode_documents(docs, jobs.tokenizer_file())
-    return tokens.select("doc_id", "n_tokens", F.split("ids", " ").alias("ids")).withColumn(
-        "ids", F.when(F.col("n_tokens") > 0, F.col("ids").cast("array<int>")).otherwise(F.array().cast("array<int>"))
-    )
+    return bpe.encode_documents(docs, jobs.tokenizer_file())
 
 
 STAGES = [

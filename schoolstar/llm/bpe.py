@@ -1,177 +1,229 @@
 """Byte-pair encoding and decoding of whole tables by way of their distinct words.
 
-Documents are split into words as the tokenizer splits them. Each distinct
-word of the corpus is encoded once. The most frequent words, a bounded number
-of short ones, travel to every task; every other occurrence is joined with the
-table of distinct words and put back by its position. Decoding joins the ids
-with the pieces of the vocabulary, which every task holds too.
+Texts are split at white space, which no token crosses. Neighbouring documents
+form blocks of bounded size; a block keeps each of its distinct words once and
+its documents as word numbers. The words of all blocks meet in one table, in
+which each distinct word is encoded once, and their token ids return to their
+block by position. Documents are stored bucketed by block, so they never move
+again. Decoding joins token ids with the pieces they stand for.
 """
 
 from __future__ import annotations
 
+import os
 import re
-import unicodedata
-from collections import Counter
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from schoolstar.llm.tables import HOT_SHARE, stored
+from schoolstar.session import scratch_folder
 
-# The tokenizer's own rule for words, on text in lower case.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-# The same rule for text in Latin letters only, which a simpler engine finds faster.
-LATIN, LATIN_END = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ʯ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa00-9a-zªµºß-öø-ʯ²³¹¼-¾]+"
-), "ʯ"
-SPECIAL = regex.compile(r"(<\|startoftext\|>|<\|endoftext\|>)")
-# Words held by every task, at most this many of at most so many characters: some 20 MB.
-FREQUENT, FREQUENT_CHARS = 400_000, 40
-# Word counts are told apart by eighths of a power of two.
-STEPS = 8
+# Characters of text after which a block ends; a longer document is a block of its own.
+BLOCK_CHARS = 8_000_000
+# Rows of a batch turned into Python text at once.
+SLICE_ROWS = 256
+# str.split also cuts at these, which the tokenizer takes for ordinary characters.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def split_words(text: str | None) -> list[str]:
-    """The words of a text, as the tokenizer would encode each on its own."""
+    """The parts of a text between white space, each encoded as it would be within the text."""
     if not text:
         return []
-    if "<|" in text and SPECIAL.search(text):
-        parts = SPECIAL.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else split_words(part))]
-    if not text.isascii():
-        # A capital sigma has one lower-case form here, wherever it stands.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-    text = text.lower()
-    return (LATIN if text.isascii() or max(text) <= LATIN_END else WORD).findall(text)
+    if text.isascii() and "<|" not in text:
+        # Case makes no difference to the tokenizer, except in special tokens.
+        text = text.lower()
+    if SEPARATORS.search(text):
+        return [word for word in SPACE.split(text) if word]
+    return text.split()
 
 
-def distinct_words(docs: DataFrame) -> DataFrame:
-    """(word, n) of all documents."""
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their equal high bytes side by side."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(split_words(text))
-                if len(seen) > 500_000:
-                    yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
-                    seen = Counter()
-        yield pd.DataFrame({"word": pd.Series(seen.keys(), dtype=object), "n": pd.Series(seen.values(), dtype="int64")})
 
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``words`` (word, n) with ``ids``, the token ids of each word joined by spaces."""
-    shared = words.sparkSession.sparkContext.broadcast(tokenizer_json)
+def document_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` as stored blocks (block, doc_ids, sizes, codes, words): the number of words of each
+    document, all its words as positions in ``words``, and the distinct words of the block."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: list[pa.Array] = []
+        sizes: list[int] = []
+        codes: list[np.ndarray] = []
+        numbers: defaultdict = defaultdict(count().__next__)
+        chars = 0
+
+        def block() -> pa.RecordBatch:
+            doc_ids = pa.concat_arrays(ids)
+            data = [
+                pa.array([uuid.uuid4().int >> 65], pa.int64()),
+                pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                pa.array([sizes], pa.list_(pa.int32())),
+                pa.array([packed(np.concatenate(codes))], pa.binary()),
+                pa.array([list(numbers)], pa.list_(pa.string())),
+            ]
+            return pa.RecordBatch.from_arrays(data, ["block", "doc_ids", "sizes", "codes", "words"])
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                first = 0
+                for row, text in enumerate(part.column("text").to_pylist()):
+                    words = split_words(text)
+                    codes.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+                    sizes.append(len(words))
+                    chars += len(text or "")
+                    if chars >= block_chars:
+                        ids.append(part.column("doc_id").slice(first, row + 1 - first))
+                        yield block()
+                        ids, sizes, codes, numbers = [], [], [], defaultdict(count().__next__)
+                        first, chars = row + 1, 0
+                if first < part.num_rows:
+                    ids.append(part.column("doc_id").slice(first))
+        if sizes:
+            yield block()
+
+    schema = f"block long, doc_ids array<{id_type}>, sizes array<int>, codes binary, words array<string>"
+    return bucketed(docs.select("doc_id", "text").mapInArrow(cut, schema), "block")
+
+
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """``frame`` stored in the shared folder in buckets of ``key``: joins by it don't shuffle these rows."""
+    spark = frame.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.write.format("parquet").option("compression", "zstd").option("path", scratch_folder(spark, name))
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    rows = spark.table(name)
+    rows.schema  # resolved before the name goes; the files stay
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
+def encode_words(blocks: DataFrame, tokenizer_json: str) -> DataFrame:
+    """(block, at, sizes, ids): token ids of words by their position in their block, in packed form.
+
+    Words are sorted, so each distinct one is encoded once. A word occurs once
+    in a block at most, which keeps the most frequent ones from filling a task.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Tasks already use all cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        last_word, last_ids = None, None
         for batch in batches:
-            encoded = tokenizer.encode_batch_fast(batch["word"].tolist(), add_special_tokens=False)
-            yield batch.assign(ids=pd.Series([" ".join(map(str, e.ids)) for e in encoded], dtype=object, index=batch.index))
-
-    return words.mapInPandas(encode, "word string, n long, ids string")
-
-
-def vocabulary_pieces(tokenizer_json: str) -> np.ndarray:
-    """The piece that each token id stands for."""
+            if batch.empty:
+                continue
+            found = pa.array(batch["word"], pa.string()).dictionary_encode()
+            which, words = found.indices.to_numpy(), found.dictionary.to_pylist()
+            known = [last_ids] if words[0] == last_word else []
+            encoded = tokenizer.encode_batch_fast(words[len(known):], add_special_tokens=False)
+            ids = known + [np.array(e.ids, np.uint32) for e in encoded]
+            last_word, last_ids = words[-1], ids[-1]
+            rows = []
+            for block, places in batch.groupby("block").indices.items():
+                own = [ids[i] for i in which[places]]
+                at = batch["at"].to_numpy()[places]
+                rows.append((block, packed(at), packed(np.array([len(x) for x in own])), packed(np.concatenate(own))))
+            yield pd.DataFrame(rows, columns=["block", "at", "sizes", "ids"])
+
+    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
+    return words.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "block long, at binary, sizes binary, ids binary")
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``sizes`` of them, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` as (doc_id, n_tokens, ids), whole texts encoded without added special tokens.
+
+    NULL and empty texts have no tokens; repeated rows are encoded each; an
+    empty table gives no rows.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    blocks = document_blocks(docs, block_chars)
+
+    def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
+        parts = [[unpacked(data) for data in words.column(name).to_pylist()] for name in ("at", "sizes", "ids")]
+        at, sizes, ids = (np.concatenate([np.empty(0, np.uint32), *part]).astype(np.int64) for part in parts)
+        # Where the ids of each word of the block begin, and how many there are.
+        begins, lengths = np.zeros((2, len(at)), np.int64)
+        begins[at], lengths[at] = np.cumsum(sizes) - sizes, sizes
+        codes = unpacked(block.column("codes")[0].as_py())
+        tokens = ids[spread(begins[codes], lengths[codes])].astype(np.int32)
+        word_ends = np.cumsum(np.append(0, block.column("sizes")[0].values.to_numpy()))
+        ends = np.append(0, np.cumsum(lengths[codes]))[word_ends]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))
+        return pa.table({"doc_id": block.column("doc_ids")[0].values, "n_tokens": np.diff(ends), "ids": lists})
+
+    documents = blocks.select("block", "doc_ids", "sizes", "codes").groupBy("block")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids array<int>"
+    return documents.cogroup(encode_words(blocks, tokenizer_json).groupBy("block")).applyInArrow(assemble, schema)
+
+
+def vocabulary_pieces(tokenizer_json: str) -> list[str]:
+    """The piece that each token id stands for, by id."""
     vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab(True)
-    pieces = np.full(max(vocabulary.values()) + 1, "", dtype=object)
+    pieces = [""] * (max(vocabulary.values()) + 1)
     for piece, token in vocabulary.items():
         pieces[token] = piece
     return pieces
 
 
-def frequent_words(table: DataFrame, most: int = FREQUENT) -> pd.DataFrame:
-    """(word, ids), most frequent first: the words of ``table`` (word, n, ids) that every task holds.
+def decode_documents(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``tokens`` (doc_id, n_tokens, ids) with ``decoded``, the pieces of the ids joined by one space.
 
-    Short words are held above the lowest count that leaves at most ``most``
-    of them. Words of any length are held when they make up over one in
-    HOT_SHARE of all occurrences: together these are no longer than HOT_SHARE
-    words of average length.
+    Every task holds the table of pieces in the order of their ids and joins
+    the ids of a batch with it by position.
     """
-    short = F.length("word") <= FREQUENT_CHARS
-    counted = table.withColumn("step", F.floor(F.log2("n") * STEPS).cast("int"))
-    sizes = counted.groupBy("step").agg(F.count_if(short).alias("size"), F.sum("n").alias("n"))
-    lowest, held, total = 64 * STEPS, 0, 0
-    for step, size, n in sizes.orderBy(F.desc("step")).collect():  # at most 64 * STEPS rows
-        held, total = held + size, total + n
-        lowest = step if held <= most else lowest
-    chosen = counted.where((short & (F.col("step") >= lowest)) | (F.col("n") * HOT_SHARE > total))
-    return chosen.select("word", "ids", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
-
-
-def packed(codes: np.ndarray) -> bytes:
-    """32-bit codes, compressed with their equal high bytes side by side."""
-    return zstandard.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    with open(tokenizer_path, encoding="utf-8") as file:
+        shared = tokens.sparkSession.sparkContext.broadcast(vocabulary_pieces(file.read()))
 
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = part.column("ids")
+                ends = pa.array(np.cumsum(np.append(0, pc.list_value_length(ids).to_numpy())), pa.int32())
+                found = pa.ListArray.from_arrays(ends, pieces.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(found, " ")], [*part.schema.names, "decoded"])
 
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    fields = ", ".join(f"{name} {kind}" for name, kind in tokens.select("doc_id", "n_tokens", "ids").dtypes)
+    return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(decode, f"{fields}, decoded string")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, most_frequent: int = FREQUENT) -> DataFrame:
-    """``docs`` as (doc_id, n_tokens, ids, decoded), ids and pieces each joined by one space.
+def encoding_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of its decoded text.
 
-    NULL and empty texts have no tokens; repeated rows are encoded each. Every
-    task holds at most ``most_frequent`` words and the few that are very common.
+    NULL and empty texts have no tokens and the digests of an empty text.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer_json = file.read()
-    table = stored(encode_words(distinct_words(docs), tokenizer_json), "words")
-    frequent = frequent_words(table, most_frequent)
-    context = docs.sparkSession.sparkContext
-    codes = context.broadcast({w: i for i, w in enumerate(frequent["word"])})
-    # The last code stands for every word that is not held.
-    known = context.broadcast((np.array([*frequent["ids"], None], dtype=object), vocabulary_pieces(tokenizer_json)))
-    other = len(frequent)
-
-    @F.pandas_udf("binary")
-    def coded(texts: pd.Series) -> pd.Series:
-        code = codes.value.get
-        return pd.Series([packed(np.array([code(w, other) for w in split_words(t)], np.uint32)) for t in texts], dtype=object)
-
-    @F.pandas_udf("array<string>")
-    def rare_words(texts: pd.Series) -> pd.Series:
-        held = codes.value
-        return pd.Series([[w for w in split_words(t) if w not in held] for t in texts], dtype=object)
-
-    # Two hashes name a row by its content, so both passes agree on it.
-    named = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.xxhash64(F.lit(1), "text", "doc_id").alias("row2"), "doc_id", "text")
-    rare = named.select("row", "row2", F.posexplode(rare_words("text")).alias("at", "word"))
-    found = rare.join(table.drop("n"), "word").groupBy("row", "row2").agg(F.array_sort(F.collect_set(F.struct("at", "ids"))).alias("rare"))
-    found = found.select("row", "row2", F.col("rare.ids").alias("rare_ids"))
-    joined = named.select("row", "row2", "doc_id", coded("text").alias("codes")).join(found, ["row", "row2"], "left")
-
-    @F.pandas_udf("n_tokens long, ids string, decoded string")
-    def assembled(codes: pd.Series, rare_ids: pd.Series) -> pd.DataFrame:
-        word_ids, pieces = known.value
-        rows = []
-        for data, own_ids in zip(codes, rare_ids, strict=True):
-            order = unpacked(data)
-            ids = word_ids[order]
-            if own_ids is not None:
-                ids[order == other] = own_ids
-            text = " ".join(ids)
-            tokens = np.array(text.split(" "), np.int64) if text else np.empty(0, np.int64)
-            rows.append((len(tokens), text, " ".join(pieces[tokens])))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
-
-    return joined.select("doc_id", assembled("codes", "rare_ids").alias("t")).select("doc_id", "t.*")
-
-
-def encoding_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token count of each document, with digests of its ids and of its decoded text."""
-    return encode_documents(docs, tokenizer_path).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    decoded = decode_documents(encode_documents(docs, tokenizer_path), tokenizer_path)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
