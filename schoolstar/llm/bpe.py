@@ -2,10 +2,10 @@
 
 Texts are split at white space, which no token crosses. Neighbouring documents
 form blocks of bounded size; a block keeps each of its distinct words once and
-its documents as word numbers. The words of all blocks meet in one table, in
-which each distinct word is encoded once, and their token ids return to their
-block by position. Documents are stored bucketed by block, so they never move
-again. Decoding joins token ids with the pieces they stand for.
+its documents as word numbers. A hash deals the words of all blocks to parts of
+one table of distinct words, in which each is encoded once, and their token ids
+return to their block by position. Documents are stored bucketed by block, so
+they never move again. Decoding joins token ids with the pieces they stand for.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from schoolstar.session import scratch_folder
 
 # Characters of text after which a block ends; a longer document is a block of its own.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 16_000_000
 # Rows of a batch turned into Python text at once.
 SLICE_ROWS = 256
 # str.split also cuts at these, which the tokenizer takes for ordinary characters.
@@ -61,8 +62,10 @@ def unpacked(data: bytes) -> np.ndarray:
 
 def document_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` as stored blocks (block, doc_ids, sizes, codes, words): the number of words of each
-    document, all its words as positions in ``words``, and the distinct words of the block."""
+    document, all their words as numbers, and the distinct words by part, with the number of each."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pa.list_(pa.struct([("part", pa.int32()), ("at", pa.binary()), ("words", pa.binary())]))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[pa.Array] = []
@@ -72,13 +75,20 @@ def document_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFram
         chars = 0
 
         def block() -> pa.RecordBatch:
-            doc_ids = pa.concat_arrays(ids)
+            doc_ids, words = pa.concat_arrays(ids), list(numbers)
+            part = np.fromiter((crc32(word.encode()) % parts for word in words), np.int64, len(words))
+            order = np.argsort(part, kind="stable")
+            places = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if words else []
+            groups = [
+                {"part": part[at[0]], "at": packed(np.diff(at, prepend=0)), "words": zstandard.compress("\n".join([words[i] for i in at]).encode())}
+                for at in places
+            ]
             data = [
                 pa.array([uuid.uuid4().int >> 65], pa.int64()),
                 pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                 pa.array([sizes], pa.list_(pa.int32())),
                 pa.array([packed(np.concatenate(codes))], pa.binary()),
-                pa.array([list(numbers)], pa.list_(pa.string())),
+                pa.array([groups], dealt),
             ]
             return pa.RecordBatch.from_arrays(data, ["block", "doc_ids", "sizes", "codes", "words"])
 
@@ -101,7 +111,7 @@ def document_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFram
         if sizes:
             yield block()
 
-    schema = f"block long, doc_ids array<{id_type}>, sizes array<int>, codes binary, words array<string>"
+    schema = f"block long, doc_ids array<{id_type}>, sizes array<int>, codes binary, words array<struct<part: int, at: binary, words: binary>>"
     return bucketed(docs.select("doc_id", "text").mapInArrow(cut, schema), "block")
 
 
@@ -119,10 +129,10 @@ def bucketed(frame: DataFrame, key: str) -> DataFrame:
 
 
 def encode_words(blocks: DataFrame, tokenizer_json: str) -> DataFrame:
-    """(block, at, sizes, ids): token ids of words by their position in their block, in packed form.
+    """(block, at, sizes, ids): the numbers of words in their block, how many token ids each has, and these.
 
-    Words are sorted, so each distinct one is encoded once. A word occurs once
-    in a block at most, which keeps the most frequent ones from filling a task.
+    A task reads all words of a part, at most one of a kind from each block,
+    and encodes each distinct one once.
     """
     shared = blocks.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -132,25 +142,22 @@ def encode_words(blocks: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        last_word, last_ids = None, None
+        part, known = None, {}
         for batch in batches:
-            if batch.empty:
-                continue
-            found = pa.array(batch["word"], pa.string()).dictionary_encode()
-            which, words = found.indices.to_numpy(), found.dictionary.to_pylist()
-            known = [last_ids] if words[0] == last_word else []
-            encoded = tokenizer.encode_batch_fast(words[len(known):], add_special_tokens=False)
-            ids = known + [np.array(e.ids, np.uint32) for e in encoded]
-            last_word, last_ids = words[-1], ids[-1]
-            rows = []
-            for block, places in batch.groupby("block").indices.items():
-                own = [ids[i] for i in which[places]]
-                at = batch["at"].to_numpy()[places]
-                rows.append((block, packed(at), packed(np.array([len(x) for x in own])), packed(np.concatenate(own))))
-            yield pd.DataFrame(rows, columns=["block", "at", "sizes", "ids"])
-
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    return words.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "block long, at binary, sizes binary, ids binary")
+            for row in batch.itertuples():
+                if row.part != part:
+                    part, known = row.part, {}
+                words = zstandard.decompress(row.words).decode().split("\n")
+                new = [word for word in words if word not in known]
+                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                    known[word] = np.array(found.ids, "<u4").tobytes()
+                ids = [known[word] for word in words]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+                data = [row.block, row.at, packed(sizes), packed(np.frombuffer(b"".join(ids), "<u4"))]
+                yield pd.DataFrame([data], columns=["block", "at", "sizes", "ids"])
+
+    words = blocks.select("block", F.inline("words")).repartition("part").sortWithinPartitions("part")
+    return words.mapInPandas(encode, "block long, at binary, sizes binary, ids binary")
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -170,8 +177,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, block_chars: int = BL
     blocks = document_blocks(docs, block_chars)
 
     def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
-        parts = [[unpacked(data) for data in words.column(name).to_pylist()] for name in ("at", "sizes", "ids")]
-        at, sizes, ids = (np.concatenate([np.empty(0, np.uint32), *part]).astype(np.int64) for part in parts)
+        parts = [[unpacked(data).astype(np.int64) for data in words.column(name).to_pylist()] for name in ("at", "sizes", "ids")]
+        at, sizes, ids = (np.concatenate([np.empty(0, np.int64), *part]) for part in (map(np.cumsum, parts[0]), *parts[1:]))
         # Where the ids of each word of the block begin, and how many there are.
         begins, lengths = np.zeros((2, len(at)), np.int64)
         begins[at], lengths[at] = np.cumsum(sizes) - sizes, sizes
