@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstar.llm import (
-    bpe, decontamination, languages, licenses, pages, pii, secrets, simhash, toxicity, vectors,
+    bpe, decontamination, languages, licenses, middles, pages, pii, secrets, simhash, toxicity, vectors,
 )
 
 
@@ -84,3 +84,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return pages.main_text(table(spark, folder, "pages"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as training text for filling in its middle."""
+    return middles.fill_in_middle_report(table(spark, folder, "documents"))
