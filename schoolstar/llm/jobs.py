@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolstar.llm import (
-    bpe, decontamination, languages, licenses, middles, pages, pii, secrets, simhash, toxicity, vectors,
+    bpe, decontamination, languages, licenses, middles, ngrams, pages, pii, secrets, simhash, toxicity, vectors,
 )
 
 
@@ -89,3 +89,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as training text for filling in its middle."""
     return middles.fill_in_middle_report(table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return ngrams.score_documents(table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out")))

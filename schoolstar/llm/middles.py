@@ -13,10 +13,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schoolstar.llm.tables import slices
+
 # Classes of characters: inside a word, its last one, a line feed, other white space.
 INNER, LAST, LINE_FEED, SPACE = range(4)
 # The classes that end a unit of text; what follows the last end is a unit of its own.
@@ -136,19 +137,6 @@ def fill_in_middle(docs: DataFrame, unit: str = "word", share: int = 50, spm_sha
     return rows.mapInArrow(rearrange, f"doc_id {id_type}, n long, form string, prefix_chars long, middle_chars long, output string")
 
 
-def slices(batch: pa.RecordBatch, chars: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts whose texts hold ``chars`` bytes at most, or one text."""
-    sizes = pc.binary_length(batch.column("text")).to_numpy()
-    start, size = 0, 0
-    for row, own in enumerate(sizes):
-        if size and size + own > chars:
-            yield batch.slice(start, row - start)
-            start, size = row, 0
-        size += own
-    if start < batch.num_rows:
-        yield batch.slice(start)
-
-
 def original_text(output: Column, form: Column) -> Column:
     """The text that ``output`` was made from."""
     parts = F.split(output, "<[PSM]>")

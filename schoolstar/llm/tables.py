@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame
     )
 
 
+def slices(batch: pa.RecordBatch, chars: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose texts hold ``chars`` bytes at most, or one text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+    start, size = 0, 0
+    for row, own in enumerate(sizes):
+        if size and size + own > chars:
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+        size += own
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Re-cut sorted batches so that no group of equal ``keys`` is split."""
     waiting: list[pd.DataFrame] = []

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from math import log10
 
 import pytest
 
-from schoolstar.llm import conversations, middles
+from schoolstar.llm import conversations, middles, ngrams
 
 
 def tree_of(rebuilt):
@@ -82,3 +84,48 @@ def test_cuts_at_line_ends(spark):
     found = middles.fill_in_middle(spark.createDataFrame([(i, text) for i in range(60)], "doc_id long, text string"), "line", share=100).collect()
     assert {r.n for r in found} == {4}
     assert {r.prefix_chars for r in found} == {0, 8, 14, 15, 19}
+
+
+def likelihoods(rows):
+    """The model of word pairs by plain counting: (tokens, known tokens, training tokens, base score, score) of each text."""
+    texts = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")), "\n"] for _, text, _ in rows]
+    train = [words for words, (_, _, held) in zip(texts, rows, strict=True) if not held]
+    words = Counter(w for t in train for w in t)
+    pairs = Counter(pair for t in train for pair in zip(["\n", *t], t, strict=False))
+    follows = Counter(b for _, b in pairs)
+    n, v = sum(words.values()), len(words)
+    off, off_follows = (ngrams.discounts(tuple(list(c.values()).count(i) for i in (1, 2, 3, 4))) for c in (pairs, follows))
+    left = {a: 0 for a in words}
+    for (a, _), c in pairs.items():
+        left[a] += off[min(c, 3)]
+
+    def alone(b):
+        rest = sum(off_follows[min(c, 3)] for c in follows.values()) / (v + 1)
+        return (follows[b] - off_follows[min(follows[b], 3)] + rest) / len(pairs) if pairs else 1 / (v + 1)
+
+    def after(a, b):
+        if not words[a]:
+            return alone(b)
+        return (pairs[a, b] - off[min(pairs[a, b], 3)] + left[a] * alone(b)) / words[a]
+
+    if words:
+        assert abs(sum(after("\n", b) for b in words) + after("\n", "unseen") - 1) < 1e-9
+    for t in texts:
+        base = sum(log10((words[w] + 1) / (n + v + 1)) for w in t)
+        yield len(t), sum(words[w] > 0 for w in t), n, base, sum(log10(after(a, b)) for a, b in zip(["\n", *t], t, strict=False))
+
+
+@pytest.mark.parametrize(("block_bytes", "held"), [(300, 0.3), (16_000_000, 0.3), (16_000_000, 1)])
+def test_likelihoods_equal_plain_counting(spark, block_bytes, held):
+    draw = random.Random(6)
+    vocabulary = ["The", "the", "É", "é", "a\x00", "a", "b\x1cc", *(f"w{i}" for i in range(60))]
+    texts = [" ".join(draw.choices(vocabulary, [1 / (i + 1) for i in range(len(vocabulary))], k=draw.randrange(40))) for _ in range(150)]
+    texts += [None, "", " \n", texts[0], texts[0], "never seen words", "the " * 3000]
+    rows = [(i, text, draw.random() < held) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = ngrams.score_documents(docs, block_bytes).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.held_out) for r in found] == [(i, h) for i, _, h in rows]
+    for r, want in zip(found, likelihoods(rows), strict=True):
+        assert (r.n_tokens, r.n_known, r.train_tokens) == want[:3]
+        assert (r.base_score, r.score) == pytest.approx(want[3:], rel=1e-9)
+    assert ngrams.score_documents(docs.limit(0)).count() == 0
