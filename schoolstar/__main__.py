@@ -28,7 +28,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m schoolstar", description="Run one schoolstar job.")
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("source_dir", help="folder of the raw_*.parquet tables")
+    parser.add_argument("source_dir", help="folder of the raw tables, each as raw_*.parquet or raw_*.csv")
     parser.add_argument("--warehouse", help="warehouse location (read or rebuilt by the job)")
     parser.add_argument("--out", help="new folder to write the result to as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")

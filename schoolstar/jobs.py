@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder of raw tables.
 
-The folder holds the five raw sources as all-text Parquet named
-``raw_students.parquet``, ``raw_teachers.parquet``, ``raw_classes.parquet``,
-``raw_semesters.parquet`` and ``raw_attendance.parquet``. A job builds the
-plan it needs from them (clean tables, star, report) and returns the result
+The folder holds the five raw sources, ``raw_students``, ``raw_teachers``,
+``raw_classes``, ``raw_semesters`` and ``raw_attendance``, each as all-text
+Parquet (``raw_students.parquet``) or as a CSV drop (``raw_students.csv``),
+for some jobs also ``raw_roll_call``. A job builds the plan it needs from them (clean tables, star, report) and returns the result
 as a DataFrame; nothing is collected to the driver.
 """
 
@@ -25,12 +25,12 @@ from schoolstar.plans import warehouse as W
 from schoolstar.operators.partitioning import spread_narrow_input
 from schoolstar.plans.star import Clean, Star, build_star, clean_tables
 from schoolstar.session import scratch_folder
-from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_parquet, read_arrival_ordered, read_roll_call
+from schoolstar.sources.raw import RAW_COLUMNS, RawSources, raw_sources_from_folder, read_arrival_ordered, read_roll_call
 
 
 def raw_sources(spark: SparkSession, source_dir: str) -> RawSources:
     """The five raw tables of ``source_dir``."""
-    return raw_sources_from_parquet(spark, source_dir.rstrip("/"))
+    return raw_sources_from_folder(spark, source_dir.rstrip("/"))
 
 
 def clean_from(spark: SparkSession, source_dir: str) -> Clean:
@@ -277,7 +277,7 @@ def chronic_absence_students(
 def attendance_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attendance rows that arrived after rows with later dates, with how many days late."""
     return A.attendance_late_arrivals(
-        read_arrival_ordered(spark, f"{source_dir.rstrip('/')}/raw_attendance.parquet", "raw_attendance")
+        read_arrival_ordered(spark, source_dir, "raw_attendance")
     )
 
 
@@ -428,7 +428,7 @@ def tagged_star_from(spark: SparkSession, source_dir: str) -> Star:
     (a hash of the file's place in the table and the row's position in it)."""
     folder = source_dir.rstrip("/")
     raw = raw_sources(spark, folder)
-    arrival = read_arrival_ordered(spark, f"{folder}/raw_attendance.parquet", "raw_attendance")
+    arrival = read_arrival_ordered(spark, folder, "raw_attendance")
     # A copy of the folder elsewhere keeps its tags.
     place = F.substring_index("arrival_file", "raw_attendance.parquet", -1)
     tagged = spread_narrow_input(arrival.select(

@@ -28,7 +28,7 @@ def publish_sql_warehouse(spark: SparkSession, folders: dict[str, str], warehous
     counts = {r.table_name: r.num_rows for r in W.warehouse_rebuild(spark, raw_sources_from_csv(spark, folders), root).collect()}
     run = W.current_run(spark, root)
     places = [(name, folders[name], None) for name in RAW_TABLES]
-    places += [(name, f"{run}/{name}", counts[name]) for name in W.WAREHOUSE_TABLES]
+    places += [(name, W.table_folder(root, run, name), counts[name]) for name in W.WAREHOUSE_TABLES]
     number = (W.newest(spark, f"{root}/{PUBLICATIONS}") or (0, ""))[0] + 1
     name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
     folder = f"{root}/{PUBLICATIONS}/{name}"

@@ -2,12 +2,12 @@
 
 A rebuild writes the five clean tables as Parquet, reads them back (so the
 raw text is parsed once and the surrogate keys are fixed before the fact
-uses them), writes the five dimensions, then the fact, all into a new run
-folder under the warehouse location. The run's manifest (table name and
-rows written) is written last and is the commit point: readers always take
-the newest run that has a manifest, so a stopped rebuild never leaves a
-fact beside dimension keys of another run, and simply running it again
-completes a whole new set that replaces the previous one.
+uses them), writes the five dimensions, then the fact, each as a new
+partition of its stored table. The run's manifest (table name and rows
+written) is written last and is the commit point: readers always take the
+newest run that has a manifest, so a stopped rebuild never leaves a fact
+beside dimension keys of another run, and simply running it again completes
+a whole new set that replaces the previous one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from schoolstar.operators.keys import Keyed
 from schoolstar.plans import star as S
+from schoolstar.plans.live_views import view_sql
 from schoolstar.plans.views import VIEWS
 from schoolstar.sources.raw import RawSources
 
@@ -28,9 +29,18 @@ CLEAN_TABLES = ["teachers_clean", "semesters_clean", "attendance_clean", "studen
 STAR_TABLES = ["dim_students", "dim_teachers", "dim_classes", "dim_semesters", "dim_date", "fact_attendance"]
 WAREHOUSE_TABLES = CLEAN_TABLES + STAR_TABLES
 MANIFEST = "_manifest"
-RUNS = "runs"
-# Session setting that names the warehouse whose views are published.
-PUBLISHED = "schoolstar.published.warehouse"
+RUNS, TABLES = "runs", "tables"
+
+
+def table_folder(warehouse: str, run: str, name: str) -> str:
+    """Where a run keeps one of its tables: a partition of the table's folder."""
+    return f"{warehouse.rstrip('/')}/{TABLES}/{name}/run_name={run}"
+
+
+def new_run(spark: SparkSession, warehouse: str) -> tuple[int, str]:
+    """Number and name of the next rebuild."""
+    number = (newest(spark, f"{warehouse.rstrip('/')}/{RUNS}") or (0, ""))[0] + 1
+    return number, f"{number:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def _write_parquet(df: DataFrame, path: str) -> int:
@@ -38,16 +48,18 @@ def _write_parquet(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def warehouse_rebuild(spark: SparkSession, raw: RawSources, warehouse: str) -> DataFrame:
-    """Full refresh of the warehouse at ``warehouse``; returns rows written per table."""
-    number = (newest(spark, f"{warehouse.rstrip('/')}/{RUNS}") or (0, ""))[0] + 1
-    run_name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
-    run = f"{warehouse.rstrip('/')}/{RUNS}/{run_name}"
+def warehouse_rebuild(spark: SparkSession, raw: RawSources, warehouse: str, run: tuple[int, str] | None = None) -> DataFrame:
+    """Full refresh of the warehouse at ``warehouse``, as ``run`` if given; returns rows written per table."""
+    number, run_name = run or new_run(spark, warehouse)
+
+    def folder(name: str) -> str:
+        return table_folder(warehouse, run_name, name)
+
     counts: dict[str, int] = {}
     clean = S.clean_tables(raw)
     for name, df in clean.by_name().items():
-        counts[name] = _write_parquet(df, f"{run}/{name}")
-    stored = S.Clean(**{n[: -len("_clean")]: spark.read.parquet(f"{run}/{n}") for n in CLEAN_TABLES})
+        counts[name] = _write_parquet(df, folder(name))
+    stored = S.Clean(**{n[: -len("_clean")]: spark.read.parquet(folder(n)) for n in CLEAN_TABLES})
     dims = {
         "dim_students": S.dim_students(stored.students),
         "dim_teachers": S.dim_teachers(stored.teachers),
@@ -57,15 +69,13 @@ def warehouse_rebuild(spark: SparkSession, raw: RawSources, warehouse: str) -> D
     }
     keyed: dict[str, Keyed] = {}
     for name, k in dims.items():
-        counts[name] = _write_parquet(k.df, f"{run}/{name}")
-        keyed[name] = Keyed(spark.read.parquet(f"{run}/{name}"), counts[name])
+        counts[name] = _write_parquet(k.df, folder(name))
+        keyed[name] = Keyed(spark.read.parquet(folder(name)), counts[name])
     fact = S.fact_attendance(
         stored.attendance, keyed["dim_students"], keyed["dim_classes"], keyed["dim_semesters"], keyed["dim_date"]
     )
-    counts["fact_attendance"] = _write_parquet(fact, f"{run}/fact_attendance")
-    written = commit(spark, run, number, run_name, [(n, counts[n]) for n in WAREHOUSE_TABLES])
-    if spark.conf.get(PUBLISHED, None) == warehouse:
-        dashboard_views_publish(spark, warehouse)
+    counts["fact_attendance"] = _write_parquet(fact, folder("fact_attendance"))
+    written = commit(spark, f"{warehouse.rstrip('/')}/{RUNS}/{run_name}", number, run_name, [(n, counts[n]) for n in WAREHOUSE_TABLES])
     return written.select("table_name", "num_rows")
 
 
@@ -92,48 +102,52 @@ def newest(spark: SparkSession, folder: str) -> tuple[int, str] | None:
 
 
 def current_run(spark: SparkSession, warehouse: str) -> str:
-    """The newest run folder of ``warehouse`` whose manifest was written."""
-    runs = f"{warehouse.rstrip('/')}/{RUNS}"
-    last = newest(spark, runs)
+    """The name of the newest run of ``warehouse`` whose manifest was written."""
+    last = newest(spark, f"{warehouse.rstrip('/')}/{RUNS}")
     if last is None:
         raise FileNotFoundError(f"no complete rebuild under {warehouse}")
-    return f"{runs}/{last[1]}"
+    return last[1]
 
 
-def read_star(spark: SparkSession, warehouse: str) -> S.Star:
-    """The star of the newest complete rebuild."""
-    run = current_run(spark, warehouse)
-    counts = {r.table_name: r.num_rows for r in spark.read.parquet(f"{run}/{MANIFEST}").collect()}
+def read_star(spark: SparkSession, warehouse: str, run: str | None = None) -> S.Star:
+    """The star of ``run``, by default the newest complete rebuild."""
+    run = run or current_run(spark, warehouse)
+    manifest = spark.read.parquet(f"{warehouse.rstrip('/')}/{RUNS}/{run}/{MANIFEST}")
+    counts = {r.table_name: r.num_rows for r in manifest.collect()}
 
     def keyed(name: str) -> Keyed:
-        return Keyed(spark.read.parquet(f"{run}/{name}"), counts[name])
+        return Keyed(spark.read.parquet(table_folder(warehouse, run, name)), counts[name])
 
     return S.Star(
         students=keyed("dim_students"), teachers=keyed("dim_teachers"), classes=keyed("dim_classes"),
         semesters=keyed("dim_semesters"), dates=keyed("dim_date"),
-        fact=spark.read.parquet(f"{run}/fact_attendance"),
+        fact=spark.read.parquet(table_folder(warehouse, run, "fact_attendance")),
     )
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """One stored table of the newest complete rebuild."""
-    return spark.read.parquet(f"{current_run(spark, warehouse)}/{name}")
+    return spark.read.parquet(table_folder(warehouse, current_run(spark, warehouse), name))
 
 
 def dashboard_views_publish(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Create or replace the eight views over the newest complete rebuild.
+    """Create or replace the eight views for SQL consumers of this session.
 
-    Each view is registered under its name for SQL consumers and keeps its
-    own row order. A later rebuild in the same session moves them to its run.
-    Returns the rows a consumer reads from each view.
+    Each read of a view finds the newest complete rebuild, whichever session
+    or cluster made it, and keeps the view's row order. Returns the rows a
+    consumer reads from each view.
     """
-    star = read_star(spark, warehouse)
-    rows = []
-    for name, build in VIEWS.items():
-        build(star).createOrReplaceTempView(name)
-        rows.append((name, spark.table(name).count()))
-    spark.conf.set(PUBLISHED, warehouse)
-    return spark.createDataFrame(rows, "view_name string, num_rows bigint")
+    current_run(spark, warehouse)
+    root = warehouse.rstrip("/")
+    for name in VIEWS:
+        text = view_sql(name, f"{root}/{TABLES}", f"{root}/{RUNS}/*/{MANIFEST}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
+    return view_sizes(spark)
+
+
+def view_sizes(spark: SparkSession) -> DataFrame:
+    """The rows that this session reads from each published view."""
+    return spark.createDataFrame([(name, spark.table(name).count()) for name in VIEWS], "view_name string, num_rows bigint")
 
 
 def _csv_writer(df: DataFrame):
@@ -177,9 +191,9 @@ def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFr
     replaces earlier exports for readers of the newest run. Returns the data
     rows written per object and format, counted from the written files.
     """
-    star = read_star(spark, warehouse)
     run = current_run(spark, warehouse)
-    objects: dict[str, DataFrame] = {n: spark.read.parquet(f"{run}/{n}") for n in WAREHOUSE_TABLES}
+    star = read_star(spark, warehouse, run)
+    objects: dict[str, DataFrame] = {n: spark.read.parquet(table_folder(warehouse, run, n)) for n in WAREHOUSE_TABLES}
     objects.update({n: build(star) for n, build in VIEWS.items()})
     rows = []
     number, export = new_export(spark, target)

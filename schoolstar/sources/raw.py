@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolstar.operators.partitioning import spread_narrow_input
+from schoolstar.sources.folders import exists
 
 # Declared positional columns of each raw source, in file order.
 RAW_COLUMNS: dict[str, list[str]] = {
@@ -35,11 +36,12 @@ RAW_TABLES = list(RAW_COLUMNS)
 
 # Marks from roll calls, a drop of its own that the star does not need.
 ROLL_CALL_COLUMNS = ["student_id", "class_id", "school_date", "status", "recorded_at"]
+COLUMNS = RAW_COLUMNS | {"raw_roll_call": ROLL_CALL_COLUMNS}
 
 
 def raw_schema(table: str) -> T.StructType:
     """The all-text schema of a raw source."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in COLUMNS[table]])
 
 
 @dataclass(frozen=True)
@@ -82,37 +84,53 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, escape: str = '"')
 
 def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw table stored as all-text Parquet, in declared column order."""
-    return spark.read.schema(raw_schema(table)).parquet(path).select(*RAW_COLUMNS[table])
+    return spark.read.schema(raw_schema(table)).parquet(path).select(*COLUMNS[table])
+
+
+def source_path(spark: SparkSession, folder: str, table: str) -> tuple[str, bool]:
+    """Where ``folder`` keeps a raw table, and whether as CSV: ``<table>.parquet``, or else ``<table>.csv``."""
+    path = f"{folder.rstrip('/')}/{table}"
+    return (f"{path}.csv", True) if exists(spark, f"{path}.csv") else (f"{path}.parquet", False)
+
+
+def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One raw table of ``folder``, kept as Parquet or CSV, as text in declared column order."""
+    path, is_csv = source_path(spark, folder, table)
+    return read_raw_csv(spark, path, table) if is_csv else read_raw_parquet(spark, path, table)
 
 
 def read_roll_call(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw roll-call marks kept as ``<folder>/raw_roll_call.parquet``."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ROLL_CALL_COLUMNS])
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/raw_roll_call.parquet")
+    """The raw roll-call marks of ``folder``."""
+    return read_raw(spark, folder, "raw_roll_call")
 
 
-def read_arrival_ordered(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A raw Parquet table with its arrival position.
+def read_arrival_ordered(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A raw table with its arrival position.
 
-    ``arrival`` orders rows as they were delivered: by file name, then by the
-    row's position in its file (Parquet's ``row_index`` metadata). Reading it
-    costs no shuffle; it lets batch and stream jobs replay the drop in order.
+    Rows were delivered in the order of ``arrival_file``, then of
+    ``arrival_row``. For Parquet these are the file and the row's position in
+    it; for CSV each part of a file that a task reads counts as a file of its
+    own. Reading them costs no shuffle; batch and stream jobs can replay the
+    drop in order.
     """
-    df = spark.read.schema(raw_schema(table)).parquet(path)
-    return df.select(
-        *RAW_COLUMNS[table],
-        F.col("_metadata.file_path").alias("arrival_file"),
-        F.col("_metadata.row_index").alias("arrival_row"),
-    )
+    path, is_csv = source_path(spark, folder, table)
+    if is_csv:
+        start = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
+        position = F.concat_ws(":", "_metadata.file_path", start), F.monotonically_increasing_id()
+        rows = read_raw_csv(spark, path, table)
+    else:
+        position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        rows = spark.read.schema(raw_schema(table)).parquet(path)
+    return rows.select(*COLUMNS[table], position[0].alias("arrival_file"), position[1].alias("arrival_row"))
 
 
-def raw_sources_from_parquet(spark: SparkSession, folder: str) -> RawSources:
-    """The five raw tables kept as ``<folder>/<table>.parquet``.
+def raw_sources_from_folder(spark: SparkSession, folder: str) -> RawSources:
+    """The five raw tables of ``folder``, each kept as Parquet or CSV.
 
     Attendance, the one large source, is spread over the cluster's cores
     when its scan alone would not use them.
     """
-    tables = {name: read_raw_parquet(spark, f"{folder}/{name}.parquet", name) for name in RAW_TABLES}
+    tables = {name: read_raw(spark, folder, name) for name in RAW_TABLES}
     tables["raw_attendance"] = spread_narrow_input(tables["raw_attendance"])
     return RawSources(**{name[len("raw_"):]: df for name, df in tables.items()})
 

@@ -1,11 +1,17 @@
 import csv
+import dataclasses
 import glob
 import json
 
+import pytest
 from edge import write_raw_folder
+from pyspark.sql.utils import AnalysisException
 from schoolstar import jobs
 from schoolstar.plans import warehouse as W
+from schoolstar.plans.refresh import WarehouseLoader, reading, replaced_runs
+from schoolstar.plans.views import VIEWS
 from schoolstar.session import local_path
+from schoolstar.sources.raw import RAW_TABLES, raw_sources_from_folder
 
 
 def _sorted(df):
@@ -70,14 +76,63 @@ def test_jobs_over_the_stored_star_equal_jobs_from_raw(spark, scratch):
         assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in fresh.collect()], name
 
 
-def test_published_views_follow_the_next_rebuild(spark, scratch):
+def doubled(spark, folder, target):
+    """The raw tables of ``folder`` with attendance delivered twice."""
+    write_raw_folder(spark, target)
+    attendance = spark.read.parquet(f"{folder}/raw_attendance.parquet")
+    attendance.unionByName(attendance).coalesce(1).write.mode("overwrite").parquet(f"{target}/raw_attendance.parquet")
+    return target
+
+
+def test_published_views_show_the_newest_load_of_any_session(spark, scratch):
     folder, warehouse = write_raw_folder(spark, f"{scratch}/raw"), f"{scratch}/my warehouse"
     jobs.warehouse_rebuild(spark, folder, warehouse)
-    jobs.dashboard_views_publish(spark, folder, warehouse)
-    before = spark.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0]
-    attendance = spark.read.parquet(f"{folder}/raw_attendance.parquet")
-    twice = f"{scratch}/twice"
-    write_raw_folder(spark, twice)
-    attendance.unionByName(attendance).coalesce(1).write.mode("overwrite").parquet(f"{twice}/raw_attendance.parquet")
-    jobs.warehouse_rebuild(spark, twice, warehouse)
-    assert spark.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0] == 2 * before
+    consumer = spark.newSession()
+    jobs.dashboard_views_publish(consumer, folder, warehouse)
+    before = consumer.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0]
+    jobs.warehouse_rebuild(spark, doubled(spark, folder, f"{scratch}/twice"), warehouse)
+    assert consumer.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0] == 2 * before
+    for name in VIEWS:
+        found, want = consumer.table(name), getattr(jobs, name)(spark, folder, warehouse=warehouse)
+        assert found.dtypes == want.dtypes and list(map(tuple, found.collect())) == list(map(tuple, want.collect())), name
+    # A run that stopped before its manifest.
+    spark.range(1).write.parquet(W.table_folder(warehouse, "99999-stopped", "fact_attendance"))
+    assert consumer.table("vw_daily_grades").agg({"num_records": "sum"}).first()[0] == 2 * before
+
+
+def data_files(folder):
+    return {path for path in glob.glob(f"{local_path(folder)}/tables/*/*/*.parquet")}
+
+
+def test_loader_frees_replaced_loads_that_nobody_reads(spark, scratch):
+    raw, warehouse = raw_sources_from_folder(spark, write_raw_folder(spark, f"{scratch}/raw")), f"{scratch}/wh"
+    W.warehouse_rebuild(spark, raw, warehouse)
+    foreign = data_files(warehouse)
+    loader = WarehouseLoader(spark, warehouse, keep_seconds=0)
+    loader.load(raw)
+    first = data_files(warehouse) - foreign
+    with reading(spark, warehouse) as star:
+        loader.load(raw)
+        assert first <= data_files(warehouse) and star.fact.count() == 9
+        second = data_files(warehouse) - foreign - first
+    assert len(loader.free_replaced()) == 1
+    # Loads of others stay and are named.
+    assert data_files(warehouse) == foreign | second and len(replaced_runs(spark, warehouse)) == 1
+    broken = dataclasses.replace(raw, classes=raw.classes.drop("class_name"))
+    with pytest.raises(AnalysisException):
+        loader.load(broken)
+    assert data_files(warehouse) == foreign | second and W.read_star(spark, warehouse).fact.count() == 9
+    slow = WarehouseLoader(spark, warehouse, keep_seconds=60)
+    slow.load(raw)
+    slow.load(raw)
+    assert slow.free_replaced() == []
+
+
+def test_jobs_read_csv_drops_like_parquet(spark, scratch):
+    folder, drops = write_raw_folder(spark, f"{scratch}/raw"), f"{scratch}/drops"
+    for name in RAW_TABLES:
+        writer = spark.read.parquet(f"{folder}/{name}.parquet").coalesce(1).write.option("escape", '"')
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{drops}/{name}.csv")
+    for name in ["fact_attendance", "vw_student_grade_history", "data_quality_report", "attendance_late_arrivals"]:
+        from_parquet, from_csv = (getattr(jobs, name)(spark, place) for place in (folder, drops))
+        assert _sorted(from_parquet) == _sorted(from_csv), name
