@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schoolstar.llm.tables import stored
+
 # Word offsets that each mask reads.
 MASKS = [(0, 1, 2, 4, 7, 8, 10, 11), (0, 2, 3, 5, 6, 9, 10, 11), (0, 1, 3, 4, 5, 8, 9, 11)]
 SPAN = 12
@@ -38,14 +40,10 @@ def seeds(rows: DataFrame, words: str) -> DataFrame:
     return windows.select(*rows.columns, "at", F.explode(masked).alias("seed"))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, similarity, matched_words, word_position) for each passage found in a document.
+def text_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
+    """(text_key, item_id, similarity, matched_words, word_position) for each passage found in a distinct text.
 
-    A passage is found when a part of it agrees in at least ``similarity`` of its
-    words, and these are at least that share of the passage, or of 44 words if it
-    is longer. Reported are the part's words and its place in the document.
-    Passages under 12 words are too short to tell a leak from a common phrase.
-    NULL texts match nothing; repeated rows are reported once.
+    Texts are told apart by a digest, so neither ids nor copies matter.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN).distinct()
     total = items.agg(F.sum(F.size("item"))).first()[0] or 0
@@ -55,20 +53,39 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
         part = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
         hits = seed_hits(docs, part)
         starts = hits if starts is None else starts.unionByName(hits)
-    found = starts.join(docs.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id").join(items, "item_id")
+    # Stored first: their size is then known, and only texts with hits go on.
+    starts = stored(starts, "seed-hits")
+    keys = stored(starts.select("text_key").distinct(), "texts-with-hits")
+    texts = docs.select(F.md5("text").alias("text_key"), "text").join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
+    found = starts.join(texts.select("text_key", word_hashes(F.col("text")).alias("words")), "text_key").join(items, "item_id")
     # A passage may begin before the document does.
     found = found.withColumn("first", F.greatest(F.col("first_at") - REACH, -F.col("start"), F.lit(0)))
     passage = F.slice("item", F.col("first") + 1, F.col("last_at") + SPAN + REACH - F.col("first"))
     aligned = F.slice("words", F.col("start") + F.col("first") + 1, F.size(passage))
     equal = F.zip_with(aligned, passage, lambda a, b: a.eqNullSafe(b))
     enough = similarity * F.least(F.size("item"), F.lit(PART))
-    compared = found.select("doc_id", "item_id", (F.col("start") + F.col("first")).alias("place"), enough.alias("enough"), equal.alias("equal"))
-    scored = longest_part(compared, similarity).where("part.matched >= enough").select(
-        "doc_id", "item_id", (F.col("part.matched") / (F.col("part.end") - F.col("part.begin"))).alias("similarity"),
+    compared = found.select("text_key", "item_id", (F.col("start") + F.col("first")).alias("place"), enough.alias("enough"), equal.alias("equal"))
+    scored = longest_part(compared, similarity).where("part.matched >= enough")
+    return stored(scored.select(
+        "text_key", "item_id", (F.col("part.matched") / (F.col("part.end") - F.col("part.begin"))).alias("similarity"),
         F.col("part.matched").alias("matched_words"), (F.col("place") + F.col("part.begin")).alias("word_position"),
-    )
+    ), "overlaps")
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, item_id, similarity, matched_words, word_position) for each passage found in a document.
+
+    A passage is found when a part of it agrees in at least ``similarity`` of its
+    words, and these are at least that share of the passage, or of 44 words if it
+    is longer. Reported are the part's words and its place in the document.
+    Passages under 12 words are too short to tell a leak from a common phrase.
+    NULL texts match nothing; rows that share an id, NULL included, are
+    reported as one document.
+    """
+    overlaps = text_overlaps(docs, benchmark, similarity)
+    found = docs.select("doc_id", F.md5("text").alias("text_key")).join(overlaps, "text_key")
     best = F.max(F.struct("similarity", "matched_words", "word_position"))
-    return scored.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def longest_part(rows: DataFrame, similarity: float) -> DataFrame:
@@ -106,17 +123,17 @@ def longest_part(rows: DataFrame, similarity: float) -> DataFrame:
 
 
 def seed_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start, first_at, last_at): where passages would begin in documents, and the first
+    """(text_key, item_id, start, first_at, last_at): where passages would begin in texts, and the first
     and last passage word at which a seed says so."""
     known = seeds(items, "item").select("seed", "item_id", F.col("at").alias("item_at"))
-    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = seeds(texts, "words").select("doc_id", "seed", "at").join(F.broadcast(known), "seed")
-    return hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(
+    texts = docs.select(F.md5("text").alias("text_key"), word_hashes(F.col("text")).alias("words"))
+    hits = seeds(texts, "words").select("text_key", "seed", "at").join(F.broadcast(known), "seed")
+    return hits.groupBy("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("start")).agg(
         F.min("item_at").alias("first_at"), F.max("item_at").alias("last_at")
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without those that contain a benchmark passage; rows without doc_id stay."""
-    leaked = benchmark_overlaps(docs, benchmark, similarity).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text contains a benchmark passage, whatever their ids."""
+    leaked = text_overlaps(docs, benchmark, similarity).select("text_key").distinct()
+    return docs.join(leaked, F.md5(docs["text"]) == leaked["text_key"], "left_anti").select(*docs.columns)

@@ -117,6 +117,17 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_removed_by_row(spark):
+    item = words("leak", 40)
+    rows = [(None, f"{words(1, 20)} {item}"), (None, words(2, 50)), (3, f"{item} {words(3, 5)}"), (3, words(4, 50)), (4, None), (5, item), (6, item)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, text_key string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = [tuple(r) for r in decontamination.drop_contaminated(docs, benchmark).collect()]
+    assert sorted(kept, key=str) == sorted([(*rows[i], "x") for i in (1, 3, 4)], key=str)
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.matched_words) for r in found} == {(None, 40), (3, 40), (5, 40), (6, 40)}
+
+
 def test_parts_of_benchmark_passages(spark):
     long, short = words("long", 200).split(), words("short", 59).split()
     edited = long[20:50] + ["other"] * 8 + long[58:88]
