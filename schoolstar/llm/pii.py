@@ -13,8 +13,10 @@ are fitted on a small table of counts over the whole corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -56,14 +58,24 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def name_length(text: str, end: int, at: int) -> int:
+    """Characters of an address name that stand before ``at``, from ``end`` on; looks no further back than twice their number."""
+    reach = 32
+    while True:
+        start = max(end, at - reach)
+        length = EMAIL_NAME.match(text[start:at][::-1]).end()
+        if length < at - start or start == end:
+            return length
+        reach *= 2
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses, found from each ``@`` so that long words cost no more than their length."""
     end = 0
     for found in EMAIL_DOMAIN.finditer(text):
-        at = found.start()
-        name = EMAIL_NAME.match(text[end:at][::-1]).end()
+        name = name_length(text, end, found.start())
         if name:
-            yield at - name, found.end()
+            yield found.start() - name, found.end()
             end = found.end()
 
 
@@ -84,12 +96,14 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 
 def loose_spans(text: str, fixed: list[tuple[int, int, str]]) -> list[tuple[int, int, str, tuple[int, ...]]]:
     """(start, end, kind, features) of candidates that touch no fixed span."""
+    starts, reached = [a for a, _, _ in fixed], list(accumulate((b for _, b, _ in fixed), max))
     out = []
     for number, (kind, pattern) in enumerate(CANDIDATES.items()):
         if kind == "address" and not any(mark in text for mark in ("at)", "at]", "AT)", "AT]")):
             continue
         for m in pattern.finditer(text):
-            if any(a < m.end() and m.start() < b for a, b, _ in fixed):
+            earlier = bisect_left(starts, m.end())
+            if earlier and reached[earlier - 1] > m.start():
                 continue
             before, words = text[max(0, m.start() - 30) : m.start()], GAZETTEER[kind]
             listed = m[0].endswith(words) if kind == "address" else m[0].startswith(words)

@@ -179,11 +179,22 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group, one with the smallest doc_id.
 
-    Rows that repeat a doc_id are one document and stay or go together; rows
-    without a doc_id stay, as nothing can refer to them.
+    Of rows that repeat a doc_id one stays at most. Of rows without a doc_id
+    one stays per fingerprint, if no row with an id has the same.
     """
-    groups = simhash_groups(docs.select("doc_id", "text"), shingle, distance)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(simhash_groups(docs.select("doc_id", "text"), shingle, distance), "copies")
+    named = groups.where("doc_id IS NOT NULL")
+    copies = named.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.where("doc_id IS NOT NULL").join(copies.union(repeated), "doc_id", "left_anti")
+    again = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Rows without an id carry a fingerprint of their own as one.
+    nameless = docs.where("doc_id IS NULL").drop("doc_id")
+    prints = with_fingerprint(nameless.select("text", F.struct(*nameless.columns).alias("doc_id")), shingle)
+    taken = named.select(F.conv("fingerprint", 16, -10).cast("long").alias("fp"))
+    nameless = prints.join(taken, "fp", "left_anti").dropDuplicates(["fp"]).select("doc_id.*")
+    kinds = dict(docs.dtypes)
+    kept = [frame.select(*docs.columns) for frame in (once, again, nameless.withColumn("doc_id", F.lit(None).cast(kinds["doc_id"])))]
+    return kept[0].union(kept[1]).union(kept[2])

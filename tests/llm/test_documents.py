@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,17 @@ def test_email_search_equals_plain_pattern(text):
     assert list(pii.emails(text)) == [m.span() for m in plain]
 
 
+@pytest.mark.parametrize("unit", ["!@a.b ", "10.0.0.1 +1 614 555 8001, ", "x@", "a.b-c"])
+def test_long_texts_take_time_in_proportion(unit):
+    def seconds(size):
+        text = (unit * (size // len(unit) + 1))[:size]
+        started = time.process_time()
+        pii.pii_spans(text, set())
+        return time.process_time() - started
+
+    assert min(seconds(400_000) for _ in range(3)) < 6 * min(seconds(100_000) for _ in range(3)) + 0.05
+
+
 def test_votes_separate_likely_from_unlikely():
     likely, unlikely = (1, 1, 1, 1, 1), (1, -1, 0, -1, 1)
     accepted = pii.fit({likely: 50, unlikely: 70})
@@ -88,6 +100,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert kept.count() == len({r.component_id for r in rows})
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = words(1, 60), words(2, 60), words(3, 60)
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (None, c), (None, c), (None, words(4, 60)), (5, None), (5, None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, fp string")
+    kept = sorted(map(tuple, simhash.drop_near_copies(docs).collect()), key=str)
+    assert kept == sorted({(*rows[i], "x") for i in (0, 4, 5, 7, 8)}, key=str)
+
+
 @pytest.mark.parametrize("distance", [3, 5])
 def test_close_fingerprints_are_found_at_any_threshold(spark, distance):
     draw = random.Random(distance)
