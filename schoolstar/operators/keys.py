@@ -1,29 +1,26 @@
 """Dense surrogate keys 1..N in a total order.
 
-``row_number()`` over a window without a partition moves every row into a
-single task. That is fine for a table of bounded size (dates, semesters)
-and is used below a row limit. Above it the table is range-partitioned on
-the full sort order plus a per-row tag (so even a key, or a group of
-identical rows, holding a third of all rows is spread over many
-partitions), sorted within partitions and checkpointed so the layout is
-fixed. Each row's key is then the number of rows in earlier partitions plus
-its position in its own partition: one extra pass, no window, no task
-larger than a partition.
+The table is range-partitioned on the full sort order plus a per-row tag (so
+even a key, or a group of identical rows, holding a third of all rows is
+spread over many partitions) and sorted within partitions. Each row's key is
+then the number of rows in earlier partitions plus its position in its own
+partition. The number of partitions follows the size of the table: a table of
+one partition needs no earlier counts, a larger one is checkpointed first,
+which fixes where its rows lie.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolstar.session import checkpoint_root
 
-# Tables with at most this many rows are numbered in one task.
-SINGLE_TASK_ROW_LIMIT = 2_000_000
-# Target rows per partition when numbering a larger table.
+# Rows that a task sorts and numbers.
 ROWS_PER_PARTITION = 4_000_000
 
 
@@ -44,7 +41,6 @@ def with_dense_key(
     key: str,
     order_by: list[str],
     rows: int | None = None,
-    single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
     rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> Keyed:
     """Prepend ``key`` (INT, 1..N, no gaps) in ascending ``order_by`` order,
@@ -55,45 +51,21 @@ def with_dense_key(
     otherwise it is counted.
     """
     n = df.count() if rows is None else rows
-    if n <= single_task_limit:
-        numbered = df.select(
-            F.row_number().over(Window.orderBy(*_order(order_by))).cast("int").alias(key), *df.columns
-        )
-        return Keyed(numbered, n)
-    return Keyed(_range_numbered(df, key, order_by, n, rows_per_partition), n)
-
-
-def _range_numbered(df: DataFrame, key: str, order_by: list[str], n: int, rows_per_partition: int) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    parts = max(2, math.ceil(n / rows_per_partition))
+    parts = max(1, math.ceil(n / rows_per_partition))
     tag = "__row_tag"
     order = _order(order_by) + [F.col(tag).asc()]
-    laid_out = (
-        df.withColumn(tag, F.monotonically_increasing_id())
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .checkpoint(eager=True)
-    )
-    # Rows per partition: at most one small row per partition reaches the driver.
-    counts = dict(
-        laid_out.groupBy(F.spark_partition_id().alias("p")).count().select("p", "count").collect()
-    )
-    offsets, running = [], 0
-    for p in range(laid_out.rdd.getNumPartitions()):
-        offsets.append((p, running))
-        running += counts.get(p, 0)
-    spark = df.sparkSession
-    # One row per partition, so broadcasting it is bounded by the layout.
-    offset_table = F.broadcast(spark.createDataFrame(offsets, "p int, base long"))
-    pid = F.spark_partition_id()
-    positioned = laid_out.select(
-        pid.alias("p"),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("__position"),
-        *df.columns,
-    )
-    return positioned.join(offset_table, "p").select(
-        (F.col("base") + F.col("__position") + 1).cast("int").alias(key), *df.columns
-    )
+    laid_out = df.withColumn(tag, F.monotonically_increasing_id()).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    earlier = [0]
+    if parts > 1:
+        checkpoint_root(df.sparkSession)
+        laid_out = laid_out.checkpoint(eager=True)
+        # Rows per partition: at most one small row per partition reaches the driver.
+        counts = dict(laid_out.groupBy(F.spark_partition_id().alias("p")).count().collect())
+        earlier = [0, *accumulate(counts.get(p, 0) for p in range(laid_out.rdd.getNumPartitions()))]
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    numbered = F.get(F.lit(earlier).cast("array<long>"), part) + position + 1
+    return Keyed(laid_out.select(numbered.cast("int").alias(key), *df.columns), n)
 
 
 def count_rows(*frames: DataFrame) -> list[int]:

@@ -2,8 +2,8 @@
 
 * :func:`key_lookup` is a left equi-join: a miss gives a NULL key and a
   natural id held by several dimension rows repeats the fact once per row.
-  The dimension is broadcast only when its counted row total is below a
-  bound; otherwise Spark shuffles both sides and adaptive execution splits
+  The dimension is broadcast only when its counted rows, at the width of
+  their columns, are below a bound in bytes; otherwise Spark shuffles both sides and adaptive execution splits
   skewed keys.
 * :func:`period_calendar` resolves dates into closed periods. Instead of a
   range join of every fact against every period (a nested loop), the
@@ -17,13 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Dimensions up to this size are broadcast to every task.
+BROADCAST_BYTES = 128 * 1024 * 1024
+# Assumed size of a value, by type: text counts several times what names and ids take.
+VALUE_BYTES = {"int": 8, "bigint": 8, "smallint": 8, "double": 8, "date": 8, "timestamp": 8, "boolean": 8}
+TEXT_BYTES = 64
 
 
-def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its known row count is within ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
+def row_bytes(df: DataFrame) -> int:
+    """The assumed size of a row in memory."""
+    return 16 + sum(VALUE_BYTES.get(kind, TEXT_BYTES) for _, kind in df.dtypes)
+
+
+def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its ``rows``, at their assumed size, take at most ``limit`` bytes."""
+    return F.broadcast(df) if rows * row_bytes(df) <= limit else df
 
 
 def key_lookup(
@@ -33,7 +41,7 @@ def key_lookup(
     dim_value: str,
     key: str,
     dim_rows: int,
-    limit: int = BROADCAST_ROW_LIMIT,
+    limit: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``fact_value == dim[dim_value]``, adding ``key``."""
     lookup = dim.select(F.col(dim_value).alias("__lookup_value"), F.col(key))

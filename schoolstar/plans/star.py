@@ -133,9 +133,7 @@ def dim_date(attendance_clean: DataFrame) -> Keyed:
     again, and its exact size is known.
     """
     dates = attendance_clean.select(F.col("attendance_date").alias("date_value")).distinct()
-    keyed = with_dense_key(
-        dates, "date_key", ["date_value"], rows=DATE_DIMENSION_BOUND, single_task_limit=DATE_DIMENSION_BOUND
-    )
+    keyed = with_dense_key(dates, "date_key", ["date_value"], rows=DATE_DIMENSION_BOUND)
     checkpoint_root(attendance_clean.sparkSession)
     df = keyed.df.select("date_key", "date_value", *calendar_parts("date_value")).checkpoint()
     return Keyed(df, df.count())

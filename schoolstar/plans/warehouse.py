@@ -164,6 +164,12 @@ def _csv_writer(df: DataFrame):
     )
 
 
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """A table read from Parquet in the order in which it was written."""
+    place = stored.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    return place.orderBy("__file", "__row").drop("__file", "__row")
+
+
 def new_export_folder(target: str) -> str:
     """A new folder under ``target`` for one run of a job; earlier folders are left in place."""
     return f"{target.rstrip('/')}/{datetime.now(UTC):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -201,8 +207,10 @@ def dashboard_export(spark: SparkSession, warehouse: str, target: str) -> DataFr
     for name, df in objects.items():
         parquet_path, csv_path = f"{root}/parquet/{name}", f"{root}/csv/{name}"
         df.write.parquet(parquet_path)
-        rows.append((name, "parquet", spark.read.parquet(parquet_path).count()))
-        _csv_writer(df).csv(csv_path)
+        stored = spark.read.parquet(parquet_path)
+        rows.append((name, "parquet", stored.count()))
+        # A view's query runs once: its CSV comes from the stored rows, in their order.
+        _csv_writer(in_stored_order(stored) if name in VIEWS else stored).csv(csv_path)
         written = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(csv_path)
         rows.append((name, "csv", written.count()))
     commit(spark, root, number, export, [(f"{name}.{kind}", n) for name, kind, n in rows])

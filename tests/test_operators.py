@@ -3,6 +3,7 @@ import collections
 from pyspark.sql import functions as F
 
 from schoolstar.operators.aggregates import mean_of, merged_measures, reduce_fact
+from schoolstar.operators.lookups import maybe_broadcast
 from schoolstar.operators.partitioning import spread_narrow_input
 from schoolstar.operators.ranking import competition_rank
 
@@ -44,3 +45,13 @@ def test_competition_rank_top_keeps_boundary_ties(spark):
     # Three rows tie at rank 2, so 7.0 (rank 5) is left out; a NULL value ranks after the values.
     expected = [("a", 8.0, 2), ("a", 8.0, 2), ("a", 8.0, 2), ("a", 9.0, 1), ("b", 5.0, 1), ("b", None, 2)]
     assert got == sorted(expected, key=repr)
+
+
+def test_broadcasts_are_bounded_in_bytes(spark):
+    narrow = spark.range(10).select(F.col("id").alias("k"))
+    wide = narrow.select("k", *(F.lit("x").alias(f"c{i}") for i in range(50)))
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(maybe_broadcast(narrow, 1_000_000)) and not hinted(maybe_broadcast(wide, 1_000_000))

@@ -54,8 +54,8 @@ def test_range_numbering_equals_single_task_numbering(spark):
     rows = [(f"{i % 37}", f"n{i % 5}", i % 3) for i in range(500)] + [(None, "x", 1)] * 40 + [("7", "same", 2)] * 170
     df = spark.createDataFrame(rows, "id string, name string, v int")
     order = ["id", "name", "v"]
-    single = with_dense_key(df, "k", order, single_task_limit=10_000).df
-    ranged = with_dense_key(df, "k", order, single_task_limit=0, rows_per_partition=60).df
+    single = with_dense_key(df, "k", order).df
+    ranged = with_dense_key(df, "k", order, rows_per_partition=60).df
     a = sorted(tuple(r) for r in single.collect())
     b = sorted(tuple(r) for r in ranged.collect())
     assert [r[0] for r in b] == list(range(1, len(rows) + 1))

@@ -14,6 +14,10 @@ from schoolstar.session import local_path
 from schoolstar.sources.raw import RAW_TABLES, raw_sources_from_folder
 
 
+def csv_text(value):
+    return "" if value is None else str(value)
+
+
 def _sorted(df):
     return sorted(map(repr, df.collect()))
 
@@ -57,6 +61,12 @@ def test_publish_and_export_read_back(spark, scratch):
             lines += list(csv.reader(f))
     assert lines[0][:3] == ["student_key", "student_id", "first_name"]
     assert ["4", "2", "Bo", "Li, Jr"] == lines[4][:4]
+    for name in VIEWS:
+        # One file after the other holds the view in its order.
+        paths = sorted(glob.glob(f"{local_path(out)}/*/csv/{name}/part-*.csv"))
+        written = [line for path in paths for line in list(csv.DictReader(open(path, newline="")))]
+        view = spark.table(name)
+        assert [tuple(r.values()) for r in written] == [tuple(map(csv_text, r)) for r in view.collect()], name
     W.dashboard_json_export(spark, wh, js)
     objects = []
     for path in sorted(glob.glob(f"{local_path(js)}/*/vw_avg_grade_by_gender/part-*.json")):
