@@ -399,11 +399,13 @@ def attendance_quarantine(spark: SparkSession, source_dir: str, target: str | No
     return spark.read.parquet(f"{root}/held_back")
 
 
-def data_quality_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """All data-quality findings of a load, written beside the loaded tables and read back."""
+def data_quality_report(spark: SparkSession, source_dir: str, target: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """All data-quality findings of a load, written and read back: beside the tables of ``warehouse`` if one is given."""
     raw = raw_sources(spark, source_dir)
-    report = Q.data_quality_report(raw, S.clean_tables(raw))
-    return _stored(spark, report, target, "data_quality_report")
+    profile = _stored(spark, Q.attendance_profile(raw.attendance), None, "attendance_profile")
+    report = Q.data_quality_report(raw, S.clean_tables(raw), profile)
+    beside = f"{warehouse.rstrip('/')}/quality" if warehouse else None
+    return _stored(spark, report, target or beside, "data_quality_report")
 
 
 # Estimates, samples and components -------------------------------------------------

@@ -47,14 +47,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def validate_casts(raw: RawSources) -> DataFrame:
+def validate_casts(raw: RawSources, without: str = "") -> DataFrame:
     """Per typed raw column: rows, blank values, and non-blank values that type to NULL.
 
-    One aggregation pass per table covers all its typed columns.
+    One aggregation pass per table covers all its typed columns; table ``without`` is left out.
     """
     tables = raw.by_name()
     frames = []
-    for table in dict.fromkeys(t for t, _, _ in TYPED_COLUMNS):
+    for table in dict.fromkeys(t for t, _, _ in TYPED_COLUMNS if t != without):
         cols = [(c, kind) for t, c, kind in TYPED_COLUMNS if t == table]
         aggs: list[Column] = [F.count(F.lit(1)).alias("num_rows")]
         for c, kind in cols:
@@ -72,8 +72,8 @@ def validate_casts(raw: RawSources) -> DataFrame:
     return _union(frames).orderBy("table_name", "column_name")
 
 
-def validate_unique_keys(raw: RawSources) -> DataFrame:
-    """Natural keys held by more than one row: as written, and attendance ids by integer reading."""
+def validate_unique_keys(raw: RawSources, without: str = "") -> DataFrame:
+    """Natural keys held by more than one row: as written, and attendance ids by integer reading; table ``without`` is left out."""
     keys = [
         ("raw_students", raw.students, F.col("student_id")),
         ("raw_teachers", raw.teachers, F.col("teacher_id")),
@@ -85,40 +85,50 @@ def validate_unique_keys(raw: RawSources) -> DataFrame:
         df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("num_rows"))
         .where(F.col("num_rows") > 1)
         .select(F.lit(name).alias("table_name"), "key_value", "num_rows")
-        for name, df, key in keys
+        for name, df, key in keys if name != without
     ]
     return _union(frames).orderBy("table_name", F.col("key_value").asc_nulls_first())
 
 
-def _orphans(relation: str, child_keys: DataFrame, parent_ids: DataFrame) -> DataFrame:
+def _counted(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("num_rows"))
+
+
+def _orphans(relation: str, counted: DataFrame, parent_ids: DataFrame) -> DataFrame:
     """Child key values (with row counts) that no parent id equals; NULL never has a parent."""
-    counted = child_keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("num_rows"))
     parents = parent_ids.where(F.col("parent_id").isNotNull()).distinct()
     missing = counted.join(parents, counted["key_value"] == parents["parent_id"], "left_anti")
     return missing.select(F.lit(relation).alias("relation"), "key_value", "num_rows")
 
 
-def validate_references(raw: RawSources) -> DataFrame:
-    """Child ids without a parent row, per relation, with the child rows carrying them."""
+def validate_references(raw: RawSources, students_of: DataFrame | None = None, classes_of: DataFrame | None = None) -> DataFrame:
+    """Child ids without a parent row, per relation, with the child rows carrying them.
+
+    ``students_of`` and ``classes_of`` are the attendance rows per student and class, if already counted.
+    """
+    if students_of is None:
+        students_of = _counted(raw.attendance.select(as_key_text(read_int("student_id")).alias("key_value")))
+    if classes_of is None:
+        classes_of = _counted(raw.attendance.select(as_key_text(read_int("class_id")).alias("key_value")))
     students = raw.students.select(F.col("student_id").alias("parent_id"))
     classes = raw.classes.select(F.col("class_id").alias("parent_id"))
     teachers = raw.teachers.select(F.col("teacher_id").alias("parent_id"))
     frames = [
-        _orphans("attendance_student", raw.attendance.select(as_key_text(read_int("student_id")).alias("key_value")), students),
-        _orphans("attendance_class", raw.attendance.select(as_key_text(read_int("class_id")).alias("key_value")), classes),
-        _orphans("class_teacher", raw.classes.select(F.col("teacher_id").alias("key_value")), teachers),
+        _orphans("attendance_student", students_of, students),
+        _orphans("attendance_class", classes_of, classes),
+        _orphans("class_teacher", _counted(raw.classes.select(F.col("teacher_id").alias("key_value"))), teachers),
     ]
     return _union(frames).orderBy("relation", F.col("key_value").asc_nulls_first())
 
 
-def period_counts(clean: Clean) -> DataFrame:
+def period_counts(clean: Clean, per_date: DataFrame | None = None) -> DataFrame:
     """Per distinct attendance date (NULL included): holding semester rows and attendance rows.
 
-    Dates are reduced first, so the range join only sees the calendar.
+    Dates are reduced first, so the range join only sees the calendar;
+    ``per_date`` are the attendance rows per date, if already counted.
     """
-    per_date = clean.attendance.groupBy(F.col("attendance_date").alias("date_value")).agg(
-        F.count(F.lit(1)).alias("num_rows")
-    )
+    if per_date is None:
+        per_date = clean.attendance.groupBy(F.col("attendance_date").alias("date_value")).agg(F.count(F.lit(1)).alias("num_rows"))
     periods = clean.semesters.select("start_date", "end_date").where(
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date"))
     )
@@ -157,9 +167,51 @@ def attendance_exact_duplicates(raw_attendance: DataFrame) -> DataFrame:
     )
 
 
-def data_quality_report(raw: RawSources, clean: Clean) -> DataFrame:
-    """All findings of a load as (check_name, subject, num_findings), zero counts left out."""
-    casts = validate_casts(raw).select(
+def attendance_profile(raw_attendance: DataFrame) -> DataFrame:
+    """Everything the checks count about attendance, from one scan: (kind, key, num_rows).
+
+    ``kind`` is ``row`` (the whole text of a row) or ``id``, both only where
+    repeated, ``student``, ``class``, ``date``, or ``casts``: which columns are
+    blank (b), unreadable (i) or fine (o), in the order of TYPED_COLUMNS.
+    """
+    flags = [
+        F.when(is_blank(c), "b").when(_READINGS[kind](c).isNull(), "i").otherwise("o")
+        for table, c, kind in TYPED_COLUMNS if table == "raw_attendance"
+    ]
+    kinds = {
+        "row": F.to_json(F.struct(*raw_attendance.columns)), "id": as_key_text(read_int("attendance_id")),
+        "student": as_key_text(read_int("student_id")), "class": as_key_text(read_int("class_id")),
+        "date": read_date("attendance_date").cast("string"), "casts": F.concat(*flags),
+    }
+    read = raw_attendance.select(*(column.alias(f"k_{kind}") for kind, column in kinds.items()))
+    names = read.columns
+    counted = read.groupingSets([[name] for name in names], *names).agg(
+        F.grouping_id().alias("absent"), F.count(F.lit(1)).alias("num_rows")
+    )
+    # Each group has one of the keys; the bits of the others say that they are absent.
+    every = (1 << len(names)) - 1
+    kind = F.coalesce(*(F.when(F.col("absent") == every - (1 << (len(names) - 1 - i)), kind) for i, kind in enumerate(kinds)))
+    profile = counted.select(kind.alias("kind"), F.coalesce(*names).alias("key"), "num_rows")
+    return profile.where(~F.col("kind").isin("row", "id") | (F.col("num_rows") > 1))
+
+
+def data_quality_report(raw: RawSources, clean: Clean, profile: DataFrame | None = None) -> DataFrame:
+    """All findings of a load as (check_name, subject, num_findings), zero counts left out.
+
+    Give the :func:`attendance_profile` as ``profile`` once it is stored: attendance is then scanned once for all checks.
+    """
+    profile = attendance_profile(raw.attendance) if profile is None else profile
+
+    def of(kind: str, key: str = "key_value") -> DataFrame:
+        return profile.where(F.col("kind") == kind).select(F.col("key").alias(key), "num_rows")
+
+    columns = [c for table, c, _ in TYPED_COLUMNS if table == "raw_attendance"]
+    unreadable = F.explode(F.filter(F.array(*(
+        F.when(F.substring("key_value", i + 1, 1) == "i", c) for i, c in enumerate(columns)
+    )), lambda c: c.isNotNull()))
+    of_attendance = of("casts").select(unreadable.alias("column_name"), "num_rows").groupBy("column_name").agg(F.sum("num_rows").alias("num_invalid"))
+    others = validate_casts(raw, without="raw_attendance").select("table_name", "column_name", "num_invalid")
+    casts = others.unionByName(of_attendance.withColumn("table_name", F.lit("raw_attendance"))).select(
         F.lit("invalid_values").alias("check_name"),
         F.concat_ws(".", "table_name", "column_name").alias("subject"),
         F.col("num_invalid").alias("num_findings"),
@@ -169,13 +221,15 @@ def data_quality_report(raw: RawSources, clean: Clean) -> DataFrame:
         "raw_semesters": "semester_id", "raw_attendance": "attendance_id",
     }
     key_subject = F.create_map(*[x for t, c in key_columns.items() for x in (F.lit(t), F.lit(f"{t}.{c}"))])
-    keys = validate_unique_keys(raw).groupBy("table_name").agg(F.sum("num_rows").alias("num_findings")).select(
+    repeated = validate_unique_keys(raw, without="raw_attendance").unionByName(of("id").withColumn("table_name", F.lit("raw_attendance")))
+    keys = repeated.groupBy("table_name").agg(F.sum("num_rows").alias("num_findings")).select(
         F.lit("repeated_keys").alias("check_name"), key_subject[F.col("table_name")].alias("subject"), "num_findings"
     )
-    refs = validate_references(raw).groupBy("relation").agg(F.sum("num_rows").alias("num_findings")).select(
+    refs = validate_references(raw, of("student"), of("class")).groupBy("relation").agg(F.sum("num_rows").alias("num_findings")).select(
         F.lit("missing_references").alias("check_name"), F.col("relation").alias("subject"), "num_findings"
     )
-    periods = period_counts(clean).agg(
+    per_date = of("date", "date_value").withColumn("date_value", F.col("date_value").cast("date"))
+    periods = period_counts(clean, per_date).agg(
         F.sum(F.when(F.col("num_periods") == 0, F.col("num_rows"))).alias("uncovered"),
         F.sum(F.when(F.col("num_periods") > 1, F.col("num_rows"))).alias("overlapping"),
     )
@@ -185,9 +239,9 @@ def data_quality_report(raw: RawSources, clean: Clean) -> DataFrame:
     )).alias("s")).select(
         "s.check_name", F.lit("raw_attendance.attendance_date").alias("subject"), "s.num_findings"
     )
-    repeats = attendance_exact_duplicates(raw.attendance).agg(
-        F.sum(F.col("num_copies") - 1).alias("num_findings")
-    ).select(F.lit("repeated_rows").alias("check_name"), F.lit("raw_attendance").alias("subject"), "num_findings")
+    repeats = of("row").agg(F.sum(F.col("num_rows") - 1).alias("num_findings")).select(
+        F.lit("repeated_rows").alias("check_name"), F.lit("raw_attendance").alias("subject"), "num_findings"
+    )
     report = _union([casts, keys, refs, dates, repeats]).select(
         "check_name", "subject", F.col("num_findings").cast("long").alias("num_findings")
     )

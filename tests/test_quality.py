@@ -1,4 +1,7 @@
-from edge import edge_raw
+import dataclasses
+
+from edge import edge_raw, write_raw_folder
+from schoolstar import jobs
 from schoolstar.plans import quality as Q
 from schoolstar.plans import star as S
 
@@ -46,3 +49,27 @@ def test_report_has_no_zero_rows(spark):
     assert report[("overlapping_dates", "raw_attendance.attendance_date")] == 1
     assert report[("missing_references", "attendance_class")] == 1
     assert ("repeated_rows", "raw_attendance") not in report
+
+
+def test_one_scan_counts_what_the_single_checks_count(spark, scratch):
+    raw = edge_raw(spark)
+    raw = dataclasses.replace(raw, attendance=raw.attendance.unionByName(raw.attendance.where("attendance_id IN ('1', '3')")))
+    clean = S.clean_tables(raw)
+    report = {(r.check_name, r.subject): r.num_findings for r in Q.data_quality_report(raw, clean).collect()}
+    want = {("invalid_values", f"{r.table_name}.{r.column_name}"): r.num_invalid for r in Q.validate_casts(raw).collect() if r.num_invalid}
+    for r in Q.validate_references(raw).collect():
+        key = ("missing_references", r.relation)
+        want[key] = want.get(key, 0) + r.num_rows
+    want["repeated_rows", "raw_attendance"] = sum(r.num_copies - 1 for r in Q.attendance_exact_duplicates(raw.attendance).collect())
+    assert {k: v for k, v in report.items() if k[0] in {"invalid_values", "missing_references", "repeated_rows"}} == want
+    assert want["repeated_rows", "raw_attendance"] == 2
+    repeated = sum(r.num_rows for r in Q.validate_unique_keys(raw).where("table_name = 'raw_attendance'").collect())
+    assert report["repeated_keys", "raw_attendance.attendance_id"] == repeated >= 4
+    profile = Q.attendance_profile(spark.read.schema(raw.attendance.schema).csv(scratch))
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_report_lies_beside_the_loaded_tables(spark, scratch):
+    folder, warehouse = write_raw_folder(spark, f"{scratch}/raw"), f"{scratch}/wh"
+    report = jobs.data_quality_report(spark, folder, warehouse=warehouse)
+    assert report.count() > 0 and all(f"{warehouse}/quality/" in path for path in report.inputFiles())
