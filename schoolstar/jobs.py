@@ -16,8 +16,10 @@ from schoolstar.plans import arrivals as A
 from schoolstar.plans import clean as C
 from schoolstar.plans import estimates as E
 from schoolstar.plans import models as M
+from schoolstar.plans import profiles as P
 from schoolstar.plans import quality as Q
 from schoolstar.plans import reports as R
+from schoolstar.plans import research as RE
 from schoolstar.plans import roll_call as RC
 from schoolstar.plans import star as S
 from schoolstar.plans import views as V
@@ -359,6 +361,22 @@ def dashboard_json_export(
     return W.dashboard_json_export(spark, location, target or scratch_folder(spark, "json"))
 
 
+def student_profile_documents(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, target: str | None = None
+) -> DataFrame:
+    """One stored JSON document per student with all semesters and classes."""
+    return P.write_profiles(spark, star_from(spark, source_dir, warehouse), target or scratch_folder(spark, "profiles"))
+
+
+def research_grade_export(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, target: str | None = None,
+    k: int = 5, secret: str | None = None,
+) -> DataFrame:
+    """Grades under codes instead of names and ids, with traits that at least ``k`` students share."""
+    star = star_from(spark, source_dir, warehouse)
+    return RE.write_research_grades(spark, star, target or scratch_folder(spark, "research"), k, secret)
+
+
 # Data quality ----------------------------------------------------------------
 
 def validate_casts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -224,8 +224,8 @@ def birth_year_performance(star: Star) -> DataFrame:
     ).orderBy(*asc("birth_year"))
 
 
-def student_report_card(star: Star) -> DataFrame:
-    """Mean, lowest, highest grade and counts per student, semester and class."""
+def report_card_measures(star: Star) -> DataFrame:
+    """Partial measures, lowest and highest grade per student, semester and class."""
     keys = ["student_key", "semester_key", "class_key"]
     reduced = _nonnull(star.fact, keys).groupBy(*keys).agg(
         *partial_measures(), F.min("grade").alias("lo"), F.max("grade").alias("hi")
@@ -235,10 +235,14 @@ def student_report_card(star: Star) -> DataFrame:
         .join(dim(star.semesters, "semester_key", "semester_name", "year"), "semester_key")
         .join(dim(star.classes, "class_key", "class_id", "class_name"), "class_key")
     )
-    out = joined.groupBy("student_id", "semester_name", "year", "class_id", "class_name").agg(
+    return joined.groupBy("student_id", "semester_name", "year", "class_id", "class_name").agg(
         *merged_measures(), F.min("lo").alias("min_grade"), F.max("hi").alias("max_grade")
     )
-    return out.select(
+
+
+def student_report_card(star: Star) -> DataFrame:
+    """Mean, lowest, highest grade and counts per student, semester and class."""
+    return report_card_measures(star).select(
         "student_id", "semester_name", "year", "class_id", "class_name",
         mean_of().alias("avg_grade"), F.col("n_rows").alias("num_records"), F.col("n_graded").alias("num_graded"),
         "min_grade", "max_grade",

@@ -21,16 +21,20 @@ STATUSES = ["present", "excused", "absent"]
 CHRONIC_ABSENCE = 0.1
 
 
-def current_marks(roll_call: DataFrame) -> DataFrame:
-    """(student_id, class_id, school_date, status): the latest readable mark of each lesson and student."""
-    typed = roll_call.select(
+def readable_marks(roll_call: DataFrame) -> DataFrame:
+    """Marks whose ids, date and status can be read; ``rank`` is the status's place in ``STATUSES``, from 1."""
+    return roll_call.select(
         read_int("student_id").alias("student_id"),
         read_int("class_id").alias("class_id"),
         read_date("school_date").alias("school_date"),
         F.array_position(F.lit(STATUSES), F.lower(trimmed("status"))).cast("int").alias("rank"),
         "recorded_at",
     ).where("student_id IS NOT NULL AND class_id IS NOT NULL AND school_date IS NOT NULL AND rank > 0")
-    latest = typed.groupBy("student_id", "class_id", "school_date").agg(F.max(F.struct("recorded_at", "rank")).alias("last"))
+
+
+def current_marks(roll_call: DataFrame) -> DataFrame:
+    """(student_id, class_id, school_date, status): the latest readable mark of each lesson and student."""
+    latest = readable_marks(roll_call).groupBy("student_id", "class_id", "school_date").agg(F.max(F.struct("recorded_at", "rank")).alias("last"))
     return latest.select(
         "student_id", "class_id", "school_date", F.element_at(F.lit(STATUSES), F.col("last.rank")).alias("status")
     )
