@@ -282,6 +282,52 @@ MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
 """
 
 
+BSD_4 = BSD_2 + """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by the organization.
+
+4. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software.
+"""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+BOOST = """Boost Software License - Version 1.0 - August 17th, 2003
+
+Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute it.
+"""
+
+
+@pytest.mark.parametrize(("text", "license_ids"), [
+    (BSD_4, ["BSD-4-Clause"]), (LGPL, ["LGPL-2.1"]), (LGPL.replace("2.1", "3"), ["LGPL-3.0"]),
+    (GPL.replace("GNU General", "GNU Affero General"), ["AGPL-3.0"]), (MPL, ["MPL-2.0"]), (ISC, ["ISC"]), (BOOST, ["BSL-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("# SPDX-License-Identifier: MIT\nimport apache_2\n", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) */\n", ["GPL-2.0", "BSD-3-Clause"]),
+    ("// SPDX-License-Identifier: LGPL-2.1-only\n// SPDX-License-Identifier: ISC", ["LGPL-2.1", "ISC"]),
+    ("Released under the GPLv3.", ["GPL-3.0"]), ("Licensed under the Apache 2.0 license.", ["Apache-2.0"]),
+    ("It is distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]), ("Released under MIT.", ["MIT"]),
+    ("Available under the GNU AGPL v3.0, not released under the MPL 2.0.", ["AGPL-3.0"]),
+    ("The talks were available under the MIT dome, and software sold 3 copies.", []),
+])
+def test_common_licenses(text, license_ids):
+    assert licenses.licenses_of(text) == license_ids
+    assert licenses.licenses_of(f"Some words before.\n\n{text}\n\nSome words after.") == license_ids
+
+
 @pytest.mark.parametrize(("text", "license_id"), [
     (MIT, "MIT"), (BSD_2 + DISCLAIMER, "BSD-2-Clause"), (BSD_3 + DISCLAIMER, "BSD-3-Clause"), (APACHE, "Apache-2.0"), (GPL, "GPL-3.0"),
     (GPL.replace("version 3", "version 2"), "GPL-2.0"),
