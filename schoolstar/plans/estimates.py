@@ -15,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolstar.operators.aggregates import reduce_fact
 from schoolstar.operators.components import connected_components
 from schoolstar.operators.sampling import unit_hash
 from schoolstar.operators.sketches import frequent_items
 from schoolstar.plans.star import Star
 from schoolstar.plans.views import asc, dim, vw_student_grade_history
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+# A distinct-count sketch has 2^12 registers: a standard error of 1.6 %.
+DISTINCT_LOG2_REGISTERS = 12
 # Accuracy of the quantile sketch: rank error about 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
@@ -36,14 +35,16 @@ HEAVY_SHARE = 0.0075
 
 def approx_distinct_students_by_class(star: Star) -> DataFrame:
     """Estimated distinct students and exact records per class and semester."""
-    reduced = reduce_fact(star.fact, ["class_key", "semester_key", "student_key"], ["class_key", "semester_key"])
-    joined = (
-        reduced.join(dim(star.classes, "class_key", "class_id", "class_name"), "class_key")
-        .join(dim(star.semesters, "semester_key", "semester_name", "year"), "semester_key")
-        .join(dim(star.students, "student_key", "student_id"), "student_key", "left")
+    facts = star.fact.where(F.col("class_key").isNotNull() & F.col("semester_key").isNotNull())
+    known = facts.join(dim(star.students, "student_key", "student_id"), "student_key", "left")
+    sketched = known.groupBy("class_key", "semester_key").agg(
+        F.hll_sketch_agg("student_id", F.lit(DISTINCT_LOG2_REGISTERS)).alias("students"), F.count(F.lit(1)).alias("n_rows")
+    )
+    joined = sketched.join(dim(star.classes, "class_key", "class_id", "class_name"), "class_key").join(
+        dim(star.semesters, "semester_key", "semester_name", "year"), "semester_key"
     )
     out = joined.groupBy("class_id", "class_name", "semester_name", "year").agg(
-        F.approx_count_distinct("student_id", DISTINCT_RSD).alias("approx_students"),
+        F.hll_sketch_estimate(F.hll_union_agg("students")).alias("approx_students"),
         F.sum("n_rows").alias("num_records"),
     )
     return out.orderBy(*asc("year", "semester_name", "class_name", "class_id"))
