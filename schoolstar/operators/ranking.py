@@ -21,20 +21,21 @@ def competition_rank(
 ) -> DataFrame:
     """``df`` with an INT ``rank`` column: 1 + rows of its group ranked strictly before it.
 
-    With ``top``, only rows ranked ``top`` or better are returned; the rank
-    table is cut before the join back, so that side holds at most ``top``
-    values per group and adaptive execution can broadcast it.
+    With ``top``, only rows ranked ``top`` or better are returned. Each task
+    then drops the rows that its own rows already outrank before any row moves,
+    so a group that meets in one task is small and ``df`` is computed once.
     """
-    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    if top is not None:
+        ranked = df.withColumn(rank, F.rank().over(Window.partitionBy(*groups).orderBy(order)))
+        return ranked.where(F.col(rank) <= F.lit(top))
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
         *[F.col(g).alias(f"__group{i}") for i, g in enumerate(groups)],
         F.col(value).alias("__value"),
         (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias(rank),
     )
-    if top is not None:
-        ranks = ranks.where(F.col(rank) <= F.lit(top))
     cond = [F.col(g).eqNullSafe(F.col(f"__group{i}")) for i, g in enumerate(groups)]
     cond.append(F.col(value).eqNullSafe(F.col("__value")))
     return df.join(ranks, cond, "inner").select(*df.columns, rank)

@@ -55,3 +55,9 @@ def test_broadcasts_are_bounded_in_bytes(spark):
         return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
 
     assert hinted(maybe_broadcast(narrow, 1_000_000)) and not hinted(maybe_broadcast(wide, 1_000_000))
+
+
+def test_best_of_a_group_are_cut_before_rows_move_and_read_once(spark):
+    df = spark.range(100).selectExpr("id % 3 AS g", "id AS v")
+    plan = competition_rank(df, ["g"], "v", "rk", top=3)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Join" not in plan and plan.count("Range (") == 1
