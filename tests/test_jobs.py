@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from schoolstar import jobs
+from schoolstar import session as session_settings
 from schoolstar.plans import warehouse as W
 
 
@@ -29,3 +30,11 @@ def test_quality_report_is_stored(spark, data_root, scratch):
     assert all(f.startswith("file:") and "/dq/" in f for f in report.inputFiles())
     assert report.where(F.col("num_findings") <= 0).count() == 0
     assert {r.check_name for r in report.collect()} >= {"invalid_values", "repeated_keys", "missing_references"}
+
+
+def test_jobs_bound_their_tasks_unless_the_session_names_sizes(spark):
+    session = spark.newSession()
+    files, rows = session_settings.TASK_BYTES
+    session.conf.set(rows, "5000000")
+    session_settings.bound_tasks(session)
+    assert session.conf.get(files) == str(session_settings.TASK_BYTES[files]) and session.conf.get(rows) == "5000000"
