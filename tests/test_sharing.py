@@ -75,3 +75,8 @@ def test_research_grades_hide_ids(spark, scratch):
     plain = {hashlib.sha256(str(i).encode()).hexdigest() for i in range(11)}
     assert not plain & {r.student_code for r in rows}
     assert date(2010, 3, 1) not in [v for r in rows for v in r]
+
+
+def test_profiles_are_stored_compressed(spark, scratch):
+    files = P.write_profiles(spark, S.star_from_raw(edge_raw(spark)), scratch).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
