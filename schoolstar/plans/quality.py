@@ -170,6 +170,8 @@ def attendance_exact_duplicates(raw_attendance: DataFrame) -> DataFrame:
 def attendance_profile(raw_attendance: DataFrame) -> DataFrame:
     """Everything the checks count about attendance, from one scan: (kind, key, num_rows).
 
+    Copies of a row are counted first, as written; the rest is counted from the distinct rows.
+
     ``kind`` is ``row`` (the whole text of a row) or ``id``, both only where
     repeated, ``student``, ``class``, ``date``, or ``casts``: which columns are
     blank (b), unreadable (i) or fine (o), in the order of TYPED_COLUMNS.
@@ -179,20 +181,22 @@ def attendance_profile(raw_attendance: DataFrame) -> DataFrame:
         for table, c, kind in TYPED_COLUMNS if table == "raw_attendance"
     ]
     kinds = {
-        "row": F.to_json(F.struct(*raw_attendance.columns)), "id": as_key_text(read_int("attendance_id")),
+        "row": F.when(F.col("copies") > 1, F.to_json(F.struct(*raw_attendance.columns))), "id": as_key_text(read_int("attendance_id")),
         "student": as_key_text(read_int("student_id")), "class": as_key_text(read_int("class_id")),
         "date": read_date("attendance_date").cast("string"), "casts": F.concat(*flags),
     }
-    read = raw_attendance.select(*(column.alias(f"k_{kind}") for kind, column in kinds.items()))
-    names = read.columns
+    distinct = raw_attendance.groupBy(*raw_attendance.columns).agg(F.count(F.lit(1)).alias("copies"))
+    names = [f"k_{kind}" for kind in kinds]
+    read = distinct.select("copies", *(column.alias(name) for name, column in zip(names, kinds.values(), strict=True)))
     counted = read.groupingSets([[name] for name in names], *names).agg(
-        F.grouping_id().alias("absent"), F.count(F.lit(1)).alias("num_rows")
+        F.grouping_id().alias("absent"), F.sum("copies").alias("num_rows")
     )
     # Each group has one of the keys; the bits of the others say that they are absent.
     every = (1 << len(names)) - 1
     kind = F.coalesce(*(F.when(F.col("absent") == every - (1 << (len(names) - 1 - i)), kind) for i, kind in enumerate(kinds)))
     profile = counted.select(kind.alias("kind"), F.coalesce(*names).alias("key"), "num_rows")
-    return profile.where(~F.col("kind").isin("row", "id") | (F.col("num_rows") > 1))
+    once = (F.col("kind") == "row") & F.col("key").isNull()
+    return profile.where(~once & (~F.col("kind").isin("row", "id") | (F.col("num_rows") > 1)))
 
 
 def data_quality_report(raw: RawSources, clean: Clean, profile: DataFrame | None = None) -> DataFrame:

@@ -61,3 +61,8 @@ def test_estimate_and_quality_plans(spark, star):
     for df in [Q.validate_casts(raw), Q.validate_unique_keys(raw), Q.validate_references(raw),
                Q.data_quality_report(raw, S.clean_tables(raw))]:
         _check(_plan(df))
+
+
+def test_attendance_profile_counts_copies_before_it_expands_rows(spark):
+    plan = _plan(Q.attendance_profile(edge_raw(spark).attendance))
+    assert "Exchange hashpartitioning(attendance_id" in plan[plan.index("Expand"):]
