@@ -1,22 +1,29 @@
 """The main text of web pages, without what surrounds it.
 
-Most pages mark their article; then only its own markup decides. An article
-that holds little of what a page shows, such as a teaser beside the story, or
-stands among comments or adverts marks nothing. Where no article is marked,
-text that pages of a host repeat is boilerplate: the
-suffixes of all token streams of a host are sorted and compared to a fixed
-depth, passages that distinct pages share are removed, and unique runs stay.
-Copies and near copies of a page count as one page, so they keep their text.
+Most pages mark their article. An article that holds little of what a page
+shows, such as a teaser beside the story, or stands among comments or adverts
+marks nothing. Inside articles, markup names most of what does not belong to
+them. The rest is found by repetition: the suffixes of all pages of a host, as
+sequences of text blocks, are sorted, and each is compared with its neighbours.
+Blocks that other pages repeat are notices or menus, unless their element marks
+them as prose, or most of the article is repeated: then the page is a copy.
+
+Where no article is marked, text that pages of a host repeat is boilerplate word
+by word: all token streams are compared to a fixed depth, passages that distinct
+pages share are removed, and unique runs stay. Copies and near copies of a page
+count as one page, so they keep their text.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolstar.llm.tables import linked_components, lookup, stored
@@ -44,6 +51,8 @@ REMARK = re.compile(rf"{BEFORE}{REMARKS}(?:[-_]+(?:{REMARKS}|{AFTER}))*")
 NAMED = re.compile(r"(?i)(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 # Elements that hold the page or its article, whatever their names say.
 HOLDERS = {"html", "body", "main", "article"}
+# Elements for the sentences of an article; notices and menus stand in others.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption", "caption", "td", "th", "dt", "dd"}
 # An article is the page's own if other visible text is at most so many times as long.
 OUTSIDE = 3
 # Tokens that distinct pages must share in a row to count as boilerplate.
@@ -55,48 +64,79 @@ BANDS = 16
 FACTORS = np.random.default_rng(1).integers(1, 2**63, size=(BANDS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def host_name() -> Column:
+    """The host in column ``url``."""
+    return F.coalesce(F.regexp_extract("url", r"^[a-z]+://([^/?#]*)", 1), F.lit(""))
+
+
+def copy_id() -> Column:
+    """What all copies of a page on one host have in common."""
+    return F.xxhash64(host_name(), "html")
+
+
 def named(attributes: str, names: re.Pattern) -> bool:
     """Whether a whole class name, id or role is one of ``names``."""
     return any(names.fullmatch(name) for m in NAMED.finditer(attributes) for name in "".join(filter(None, m.groups())).lower().split())
 
 
-def article_blocks(page: str | None) -> list[str] | None:
+def article_blocks(page: str | None, passages: Iterable[tuple[int, int]] = ()) -> list[str] | None:
     """The text blocks of a page's articles; None if the text of the page lies elsewhere.
 
+    ``passages`` (first block, number of blocks) are those that other pages
+    repeat. Notices and menus among them are left out.
+    """
+    found = article(page)
+    if found is None:
+        return None
+    words = [block.count(" ") + 1 for block, _ in found]
+    repeated = {i for at, depth in passages if sum(words[at : at + depth]) >= RUN for i in range(at, at + depth)}
+    if 2 * sum(words[i] for i in repeated) > sum(words):
+        repeated = set()
+    return [block for i, (block, prose) in enumerate(found) if prose or i not in repeated]
+
+
+def article(page: str | None) -> list[tuple[str, bool]] | None:
+    """The text blocks of a page's articles and whether each is marked as prose; None if its text lies elsewhere.
+
     Surroundings that hold articles of their own, such as comments, are left
     out, unless the page shows nothing else: then they only wrap it.
     """
-    shown = blocks(page)
-    own = [block for block, inside in shown if inside]
-    length = sum(map(len, own))
-    if sum(len(block) for block, _ in shown) - length > OUTSIDE * length:
+    shown = placed_blocks(page)
+    own = [(block, prose) for block, inside, prose in shown if inside]
+    length = sum(len(block) for block, _ in own)
+    if sum(len(block) for block, _, _ in shown) - length > OUTSIDE * length:
         return None
-    return own or [block for block, inside in blocks(page, wrapped=True) if inside]
+    return own or [(block, prose) for block, inside, prose in placed_blocks(page, wrapped=True) if inside]
+
+
+def blocks(page: str | None) -> list[tuple[str, bool]]:
+    """The text blocks of a page in order and whether each lies in an article."""
+    return [(block, inside) for block, inside, _ in placed_blocks(page)]
 
 
-def blocks(page: str | None, wrapped: bool = False) -> list[tuple[str, bool]]:
-    """The text blocks of a page in order and whether each lies in an article, white space collapsed, outside of
-    everything marked as surroundings.
+def placed_blocks(page: str | None, wrapped: bool = False) -> list[tuple[str, bool, bool]]:
+    """The text blocks of a page in order, whether each lies in an article, and whether in an element for prose;
+    white space collapsed, outside of everything marked as surroundings.
 
     With ``wrapped``, an article is shown even if an element around it is marked so.
     """
-    out: list[tuple[str, bool]] = []
+    out: list[tuple[str, bool, bool]] = []
     text: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, hidden so far, in an article so far
+    open_tags: list[tuple[str, bool, bool, bool]] = []  # name; so far: hidden, in an article, in prose
     at, page = 0, page or ""
     last = page.rfind(">") + 1
-    inside = False
+    inside = prose = False
 
     def close_block() -> None:
         if block := " ".join(references.unescape("".join(text)).split()):
-            out.append((block, inside))
+            out.append((block, inside, prose))
         text.clear()
 
     while at < len(page):
         # No tag ends after the last ">", so none is looked for there.
         tag = TAG.search(page, at, last) if at < last else None
         start = tag.start() if tag else len(page)
-        hidden, inside = open_tags[-1][1:] if open_tags else (False, False)
+        hidden, inside, prose = open_tags[-1][1:] if open_tags else (False, False, False)
         if start > at and not hidden:
             text.append(page[at:start] if tag else page[at:].partition("<!--")[0])
         if not tag or (tag[0].startswith("<!--") and not tag[0].endswith("-->")):
@@ -123,11 +163,81 @@ def blocks(page: str | None, wrapped: bool = False) -> list[tuple[str, bool]]:
             around = around or (named(tag[3], SURROUNDING) if name not in HOLDERS else name == "article" and named(tag[3], REMARK))
             if wrapped and not inside and name in ("article", "main"):
                 hidden = False
-            open_tags.append((name, hidden or around, inside or name in ("article", "main")))
+            holds = name in ("article", "main")
+            open_tags.append((name, hidden or around, inside or holds, name in PROSE or (prose and not holds)))
     close_block()
     return out
 
 
+def block_suffixes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every suffix of each page's sequence of blocks, each block as a number.
+
+    RUN blocks hold RUN words at least, so no suffix needs more of them; what
+    follows is found from later suffixes. ``loose`` says whether the page's
+    article has blocks outside of prose.
+    """
+    for batch in batches:
+        rows = []
+        for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
+            found = article(html)
+            loose = any(not prose for _, prose in found or ())
+            texts = [block for block, *_ in (blocks(html) if found is None else found)]
+            line = [int.from_bytes(blake2b(t.encode(errors="replace"), digest_size=8).digest(), "little", signed=True) for t in texts]
+            rows += [(host, line[at], line[at : at + RUN], page, at, loose) for at in range(len(line))]
+        yield pd.DataFrame(rows, columns=["host", "block", "suffix", "page", "at", "loose"])
+
+
+def shared_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many blocks each suffix of a page with loose blocks begins with that another page of the host repeats.
+
+    The suffixes come sorted, so the nearest ones of other pages before and
+    after a suffix have most in common with it.
+    """
+
+    def common(a: tuple, b: tuple | None) -> int:
+        if b is None or a[0] != b[0]:
+            return 0
+        return next((i for i, (x, y) in enumerate(zip(a[1], b[1], strict=False)) if x != y), min(len(a[1]), len(b[1])))
+
+    last = other = None  # the latest suffix, and the latest of another page than that
+    waiting: list[tuple[tuple, int]] = []  # suffixes that no other page's has followed yet
+    found: list[tuple[int, int, int]] = []
+
+    def settle(following: tuple | None) -> None:
+        depths = [(row, max(depth, common(row, following))) for row, depth in waiting if row[4]]
+        found.extend((row[2], row[3], depth) for row, depth in depths if depth)
+        waiting.clear()
+
+    for batch in batches:
+        suffixes = map(tuple, batch["suffix"])
+        for row in zip(batch["host"], suffixes, batch["page"], batch["at"], batch["loose"], strict=True):
+            if row == last:
+                continue
+            if last and row[2] != last[2]:
+                settle(row)
+                other = last
+            waiting.append((row, common(row, other)))
+            last = row
+        yield pd.DataFrame(found, columns=["page", "at", "depth"])
+        found.clear()
+    settle(None)
+    yield pd.DataFrame(found, columns=["page", "at", "depth"])
+
+
+def repeated_passages(pages: DataFrame) -> DataFrame:
+    """(page, passages) of pages whose article has blocks outside of prose: what other pages of the host repeat.
+
+    A passage is its first block and its number of blocks. Suffixes that begin
+    with the same block meet in one task, which streams through them.
+    """
+    suffixes = pages.select(F.xxhash64(host_name()).alias("host"), copy_id().alias("page"), "html").mapInPandas(
+        block_suffixes, "host long, block long, suffix array<long>, page long, at int, loose boolean"
+    )
+    ordered = suffixes.repartition("host", "block").sortWithinPartitions("host", "suffix", "page", "at").drop("block")
+    shared = ordered.mapInPandas(shared_blocks, "page long, at int, depth int")
+    return shared.groupBy("page").agg(F.collect_list(F.array("at", "depth")).alias("passages"))
+
+
 def unrepeated_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of pages without a marked article, less what pages of their host share."""
 
@@ -135,8 +245,7 @@ def unrepeated_text(pages: DataFrame) -> DataFrame:
     def tokens(found: pd.Series) -> pd.Series:
         return pd.Series([[t for b, _ in blocks(page) for t in (*b.split(" "), "\n")] for page in found], dtype=object)
 
-    host = F.coalesce(F.regexp_extract("url", r"^[a-z]+://([^/?#]*)", 1), F.lit(""))
-    streams = pages.select("page_id", "url", host.alias("host"), tokens("html").alias("tokens"))
+    streams = pages.select("page_id", "url", host_name().alias("host"), tokens("html").alias("tokens"))
     streams = stored(streams.withColumn("page", F.xxhash64("host", "tokens")), "page-tokens")
     # Pages of one host with equal text are one page.
     distinct = stored(
@@ -200,10 +309,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def article_text(found: pd.Series) -> pd.Series:
-        texts = [article_blocks(page) for page in found]
+    def article_text(found: pd.Series, passages: pd.Series) -> pd.Series:
+        texts = [article_blocks(page, () if p is None else p) for page, p in zip(found, passages, strict=True)]
         return pd.Series([None if text is None else "\n".join(text) for text in texts], dtype=object)
 
-    marked = pages.select("page_id", "url", article_text("html").alias("text")).where("text IS NOT NULL")
-    texts = marked.unionByName(unrepeated_text(pages.where(article_text("html").isNull())))
+    @F.pandas_udf("boolean")
+    def unmarked(found: pd.Series) -> pd.Series:
+        return pd.Series([article(page) is None for page in found], dtype=bool)
+
+    passages = stored(repeated_passages(pages), "page-passages")
+    rows = pages.select("page_id", "url", "html", copy_id().alias("page")).join(passages, "page", "left")
+    marked = rows.select("page_id", "url", article_text("html", "passages").alias("text")).where("text IS NOT NULL")
+    texts = marked.unionByName(unrepeated_text(pages.where(unmarked("html"))))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

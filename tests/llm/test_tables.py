@@ -4,6 +4,7 @@ import os
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,6 +72,38 @@ def test_copies_of_unmarked_pages_keep_their_text(spark):
     assert found == want
 
 
+def test_articles_lose_notices_that_pages_of_their_host_repeat(spark):
+    notice = "<div>Join our readers today</div><ul><li>Read five more stories for free</li><li>Sign up now</li></ul>"
+    quote = "<blockquote>We will not say any more about this matter until the court has ruled</blockquote>"
+    bodies = [f"<p>{' '.join(f'own{i}w{k}' for k in range(40))}</p>{quote}" for i in range(3)]
+    rows = [(i, f"http://a.org/{i}", f"<article>{body}{notice}</article>") for i, body in enumerate(bodies)]
+    # A copy, a page of another host, and a story in plain blocks that stands twice under two headlines.
+    rows += [(3, "http://a.org/3", rows[0][2]), (4, "http://b.org/4", rows[0][2])]
+    rows += [(i, f"http://c.org/{i}", f"<article><h1>Headline {i}</h1><div>{STORY}</div></article>") for i in (5, 6)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n") for r in pages.main_text(frame).collect()}
+    assert all(len(found[i]) == 2 and found[i][1].startswith("We will not") for i in range(4))
+    assert found[4][2:] == ["Join our readers today", "Read five more stories for free", "Sign up now"]
+    assert found[5] == ["Headline 5", STORY] and found[6] == ["Headline 6", STORY]
+
+
+def test_shared_blocks_equal_brute_force():
+    rng = np.random.default_rng(5)
+    lines = [(int(rng.integers(2)), page, rng.integers(3, size=rng.integers(1, 20)).tolist()) for page in range(40)]
+    rows = [(host, line[at : at + pages.RUN], page, at, page % 3 > 0) for host, page, line in lines for at in range(len(line))]
+    rows = sorted(rows + rows[:50])
+    want = set()
+    for host, suffix, page, at, loose in rows:
+        others = [other for h, other, p, *_ in rows if h == host and p != page]
+        depth = max(len(os.path.commonprefix([suffix, other])) for other in others)
+        if loose and depth:
+            want.add((page, at, depth))
+    columns = ["host", "suffix", "page", "at", "loose"]
+    batches = [pd.DataFrame(rows[i : i + 7], columns=columns) for i in range(0, len(rows), 7)]
+    found = [tuple(row) for part in pages.shared_blocks(batches) for row in part.itertuples(index=False)]
+    assert sorted(found) == sorted(want)
+
+
 @pytest.mark.parametrize("page", [
     '<body class="has-sidebar"><article>Story</article></body>',
     '<body class="sidebar"><article>Story</article></body>',
